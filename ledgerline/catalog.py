@@ -10,7 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators import calendar as calops
 from ledgerline.operators import kpi_views as kv
+from ledgerline.operators import ledger as ledgerops
+from ledgerline.operators import pricing
+from ledgerline.plans import ledger_job
+from ledgerline.sources.storage import default_target
 from ledgerline.sources.warehouse import Warehouse
 
 
@@ -97,3 +102,74 @@ def vw_product_opex_allocated(spark: SparkSession, path: str) -> DataFrame:
 
 def vw_product_profitability(spark: SparkSession, path: str) -> DataFrame:
     return kv.all_views(_wh(spark, path))["vw_product_profitability"]
+
+
+
+# Calendar, customers and pricing ------------------------------------------------
+
+
+def calendar_dimension(spark: SparkSession, path: str) -> DataFrame:
+    return calops.calendar_dimension(_wh(spark, path).raw("dim_time"))
+
+
+def customer_active_flag(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return calops.customer_active_flag(wh.customers(), wh.calendar())
+
+
+def customer_month_spine(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return calops.customer_month_spine(wh.customers(), wh.calendar())
+
+
+def driver_based_pricing(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return pricing.driver_based_pricing(
+        wh.raw("fact_transactions"), wh.customers(), wh.products(), wh.calendar(), wh.pricing_factors()
+    )
+
+
+# Ledger ------------------------------------------------------------------------
+
+
+def revenue_account_mapping(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return ledgerops.revenue_account_mapping(wh.sales(), wh.products()).select(
+        "transaction_id", "product_id", "category", "account_id"
+    )
+
+
+def opex_account_mapping(spark: SparkSession, path: str) -> DataFrame:
+    return ledgerops.opex_account_mapping(_wh(spark, path).cost_centers())
+
+
+def revenue_postings(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return ledgerops.revenue_postings(wh.sales(), wh.products())
+
+
+def cogs_postings(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return ledgerops.cogs_postings(wh.sales(), wh.products())
+
+
+def monthly_opex_accrual(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return ledgerops.monthly_opex_accrual(wh.sales(), wh.products(), wh.calendar())
+
+
+def cost_center_opex_allocation(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return ledgerops.cost_center_opex_allocation(
+        wh.sales(), wh.products(), wh.calendar(), wh.weights(), wh.cost_centers()
+    )
+
+
+def ledger_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return ledgerops.ledger_reconciliation(wh.sales(), wh.postings(), wh.calendar(), wh.accounts())
+
+
+def derive_general_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Writes the ledger under the session's warehouse folder and returns it."""
+    return ledger_job.derive_general_ledger(spark, path, default_target(spark, "general_ledger"))
