@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import calendar as calops
 from ledgerline.operators import kpi_views as kv
 from ledgerline.operators import ledger as ledgerops
+from ledgerline.operators import measures as ms
 from ledgerline.operators import pricing
+from ledgerline.operators import scores as sc
 from ledgerline.plans import ledger_job
 from ledgerline.sources.storage import default_target
 from ledgerline.sources.warehouse import Warehouse
@@ -173,3 +175,113 @@ def ledger_reconciliation(spark: SparkSession, path: str) -> DataFrame:
 def derive_general_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Writes the ledger under the session's warehouse folder and returns it."""
     return ledger_job.derive_general_ledger(spark, path, default_target(spark, "general_ledger"))
+
+
+# Measures ------------------------------------------------------------------------
+# Financial measures are reported per calendar month, customer measures per
+# segment, product measures per product and churn measures as one figure.
+
+
+def _by_month(name):
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return ms.measure(_wh(spark, path), name, ["year_month_key"])
+    run.__name__ = name
+    run.__doc__ = f"{ms.MEASURES[name].caption} per calendar month."
+    return run
+
+
+def _by_segment(name):
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return ms.measure(_wh(spark, path), name, ["segment"])
+    run.__name__ = name
+    run.__doc__ = f"{ms.MEASURES[name].caption} per customer segment."
+    return run
+
+
+def _by_product(name):
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return ms.measure(_wh(spark, path), name, ["product_id"])
+    run.__name__ = name
+    run.__doc__ = f"{ms.MEASURES[name].caption} per product."
+    return run
+
+
+def _overall(name):
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return ms.measure(_wh(spark, path), name)
+    run.__name__ = name
+    run.__doc__ = f"{ms.MEASURES[name].caption} over all data, as one row."
+    return run
+
+
+total_revenue = _by_month("total_revenue")
+total_cogs = _by_month("total_cogs")
+gross_margin = _by_month("gross_margin")
+gross_margin_pct = _by_month("gross_margin_pct")
+total_opex = _by_month("total_opex")
+operating_profit = _by_month("operating_profit")
+operating_margin_pct = _by_month("operating_margin_pct")
+active_customers = _by_segment("active_customers")
+churned_customers = _by_segment("churned_customers")
+churn_rate_actual = _by_segment("churn_rate_actual")
+arpu = _by_segment("arpu")
+avg_gross_margin_per_customer = _by_segment("avg_gross_margin_per_customer")
+customer_gm_pct = _by_segment("customer_gm_pct")
+product_revenue = _by_product("product_revenue")
+product_gross_margin = _by_product("product_gross_margin")
+product_gm_pct = _by_product("product_gm_pct")
+avg_churn_probability = _overall("avg_churn_probability")
+high_risk_customers = _overall("high_risk_customers")
+revenue_at_risk = _overall("revenue_at_risk")
+avg_revenue_per_high_risk_customer = _overall("avg_revenue_per_high_risk_customer")
+churn_weighted_revenue = _overall("churn_weighted_revenue")
+high_risk_customer_pct = _overall("high_risk_customer_pct")
+
+
+def product_rank_by_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return ms.product_rank_by_revenue(_wh(spark, path))
+
+
+# Default slice: the headline financial and customer measures by year and segment.
+KPI_SLICE_MEASURES = [
+    "total_revenue", "gross_margin", "gross_margin_pct", "total_opex", "operating_profit",
+    "active_customers", "churn_rate_actual", "arpu", "revenue_at_risk",
+]
+
+
+def kpi_slice(spark: SparkSession, path: str) -> DataFrame:
+    return ms.kpi_slice(_wh(spark, path), KPI_SLICE_MEASURES, ["year", "segment"])
+
+
+# Churn scores ----------------------------------------------------------------------
+
+
+def churn_risk_bands(spark: SparkSession, path: str) -> DataFrame:
+    return sc.churn_risk_bands(_wh(spark, path).scores())
+
+
+def churn_risk_by_segment(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return sc.churn_risk_by(wh.scores(), wh.customers(), "segment")
+
+
+def churn_risk_by_region(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return sc.churn_risk_by(wh.scores(), wh.customers(), "region")
+
+
+def revenue_at_risk_summary(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    activity = kv.customer_activity_monthly(wh.sales(), wh.calendar(), wh.customers())
+    return sc.revenue_at_risk_summary(activity, wh.scores(), wh.customers())
+
+
+def customer_risk_profitability(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    prof = kv.customer_profitability(wh.sales(), wh.customers())
+    return sc.customer_risk_profitability(prof, wh.scores(), wh.customers())
+
+
+def report_churn_bands(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return sc.report_churn_bands(wh.sales(), wh.scores(), wh.customers())
