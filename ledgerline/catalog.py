@@ -11,14 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import calendar as calops
+from ledgerline.operators import evaluation as ev
+from ledgerline.operators import features as feat
 from ledgerline.operators import kpi_views as kv
 from ledgerline.operators import ledger as ledgerops
 from ledgerline.operators import measures as ms
 from ledgerline.operators import pricing
+from ledgerline.operators import profiling as prof
+from ledgerline.operators import reports as rep
 from ledgerline.operators import scores as sc
 from ledgerline.plans import ledger_job
 from ledgerline.sources.storage import default_target
-from ledgerline.sources.warehouse import Warehouse
+from ledgerline.sources.warehouse import TABLES, Warehouse
 
 
 def _wh(spark: SparkSession, path: str) -> Warehouse:
@@ -285,3 +289,112 @@ def customer_risk_profitability(spark: SparkSession, path: str) -> DataFrame:
 def report_churn_bands(spark: SparkSession, path: str) -> DataFrame:
     wh = _wh(spark, path)
     return sc.report_churn_bands(wh.sales(), wh.scores(), wh.customers())
+
+
+# Reports -------------------------------------------------------------------------
+
+
+def report_opex_by_cost_center(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return rep.report_opex_by_cost_center(wh.raw("fact_financials"), wh.accounts(), wh.cost_centers())
+
+
+def report_product_mix(spark: SparkSession, path: str) -> DataFrame:
+    return rep.report_product_mix(kv.all_views(_wh(spark, path))["vw_product_profitability"])
+
+
+def report_revenue_bands(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return rep.report_revenue_bands(kv.customer_profitability(wh.sales(), wh.customers()))
+
+
+def report_segment_region(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return rep.report_segment_region(wh.sales(), wh.customers())
+
+
+def report_executive_summary(spark: SparkSession, path: str) -> DataFrame:
+    return rep.report_executive_summary(_wh(spark, path))
+
+
+# Metrics of published scores -------------------------------------------------------
+
+
+def _scored(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return ev.scored_customers(wh.scores(), wh.customers())
+
+
+def roc_auc(spark: SparkSession, path: str) -> DataFrame:
+    return ev.roc_auc(_scored(spark, path))
+
+
+def accuracy(spark: SparkSession, path: str) -> DataFrame:
+    return ev.accuracy(_scored(spark, path))
+
+
+def classification_report(spark: SparkSession, path: str) -> DataFrame:
+    return ev.classification_report(_scored(spark, path))
+
+
+def confusion_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return ev.confusion_matrix(_scored(spark, path))
+
+
+def roc_curve(spark: SparkSession, path: str) -> DataFrame:
+    return ev.roc_curve(_scored(spark, path))
+
+
+# Model inputs ------------------------------------------------------------------------
+
+
+def _activity(wh: Warehouse) -> DataFrame:
+    return kv.customer_activity_monthly(wh.sales(), wh.calendar(), wh.customers())
+
+
+def churn_activity_features(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return feat.churn_activity_features(wh.customers(), _activity(wh))
+
+
+def customer_tenure(spark: SparkSession, path: str) -> DataFrame:
+    return feat.customer_tenure(_wh(spark, path).customers())
+
+
+def churn_label(spark: SparkSession, path: str) -> DataFrame:
+    return feat.churn_label(_wh(spark, path).customers())
+
+
+def feature_encoding(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return feat.feature_encoding(wh.customers(), _activity(wh))
+
+
+def stratified_split(spark: SparkSession, path: str) -> DataFrame:
+    return feat.stratified_split(feat.churn_label(_wh(spark, path).customers()))
+
+
+# Profiling ----------------------------------------------------------------------------
+
+
+def table_profile(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return prof.table_profile({t: wh.raw(t) for t in TABLES})
+
+
+def feature_histograms(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return prof.feature_histograms(wh.customers(), _activity(wh))
+
+
+def probability_histogram(spark: SparkSession, path: str) -> DataFrame:
+    return prof.probability_histogram(_scored(spark, path))
+
+
+def probability_density(spark: SparkSession, path: str) -> DataFrame:
+    return prof.probability_density(_scored(spark, path))
+
+
+def approx_buying_customers_monthly(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return kv.approx_buying_customers_monthly(wh.sales(), wh.calendar())

@@ -68,9 +68,12 @@ def assert_same_rows(df, con, sql, ordered=False):
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert len(g) == len(w), f"width {g} vs {w}"
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9), f"{g} != {w}"
-            else:
-                assert a == b, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    return a == b
