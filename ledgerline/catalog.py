@@ -8,6 +8,8 @@ the caller acts on it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import calendar as calops
@@ -16,11 +18,12 @@ from ledgerline.operators import features as feat
 from ledgerline.operators import kpi_views as kv
 from ledgerline.operators import ledger as ledgerops
 from ledgerline.operators import measures as ms
+from ledgerline.operators import model as mdl
 from ledgerline.operators import pricing
 from ledgerline.operators import profiling as prof
 from ledgerline.operators import reports as rep
 from ledgerline.operators import scores as sc
-from ledgerline.plans import ledger_job
+from ledgerline.plans import churn_job, ledger_job
 from ledgerline.sources.storage import default_target
 from ledgerline.sources.warehouse import TABLES, Warehouse
 
@@ -398,3 +401,42 @@ def probability_density(spark: SparkSession, path: str) -> DataFrame:
 def approx_buying_customers_monthly(spark: SparkSession, path: str) -> DataFrame:
     wh = _wh(spark, path)
     return kv.approx_buying_customers_monthly(wh.sales(), wh.calendar())
+
+
+# Churn model ---------------------------------------------------------------------------
+
+
+def _holdout_model(spark: SparkSession, path: str):
+    inputs = churn_job.model_inputs(_wh(spark, path))
+    train, test = churn_job.split_inputs(inputs)
+    return mdl.fit(train), test
+
+
+def train_churn_forest(spark: SparkSession, path: str) -> DataFrame:
+    """Fits on the training split and describes the forest, one row per tree."""
+    fitted, _ = _holdout_model(spark, path)
+    return mdl.forest_summary(spark, fitted)
+
+
+def holdout_predictions(spark: SparkSession, path: str) -> DataFrame:
+    fitted, test = _holdout_model(spark, path)
+    return mdl.holdout_predictions(fitted, test)
+
+
+def feature_importance(spark: SparkSession, path: str) -> DataFrame:
+    fitted, _ = _holdout_model(spark, path)
+    return mdl.feature_importance(spark, fitted)
+
+
+def score_all_customers(spark: SparkSession, path: str) -> DataFrame:
+    inputs = churn_job.model_inputs(_wh(spark, path))
+    return mdl.score_customers(mdl.fit(inputs), inputs)
+
+
+def train_and_publish_churn_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Runs the churn job with today's date as run date and returns the
+    published predictions."""
+    run = churn_job.train_and_publish(
+        spark, path, default_target(spark, "churn"), dt.date.today().isoformat()
+    )
+    return run.predictions

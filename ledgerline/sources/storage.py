@@ -7,8 +7,7 @@ under a ``ledgerline`` folder. Every write replaces the previous copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def default_target(spark: SparkSession, name: str) -> str:
@@ -20,9 +19,8 @@ def default_target(spark: SparkSession, name: str) -> str:
 def write_parquet(df: DataFrame, path: str) -> int:
     """Replace ``path`` with ``df`` as Parquet and return the rows written.
 
-    The count is taken by an observation during the write, not by a second
-    pass over the data.
+    The count comes from the written files' footers, not from a second pass
+    over the data.
     """
-    obs = Observation("rows_written")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    return int(obs.get["n"])
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
