@@ -9,6 +9,7 @@ the caller acts on it.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +24,11 @@ from ledgerline.operators import pricing
 from ledgerline.operators import profiling as prof
 from ledgerline.operators import reports as rep
 from ledgerline.operators import scores as sc
-from ledgerline.plans import churn_job, ledger_job
+from ledgerline.plans import churn_job, ledger_job, views_job
+from ledgerline.sources import loading
 from ledgerline.sources.storage import default_target
 from ledgerline.sources.warehouse import TABLES, Warehouse
+from ledgerline.streaming import daily_revenue, ingest
 
 
 def _wh(spark: SparkSession, path: str) -> Warehouse:
@@ -440,3 +443,51 @@ def train_and_publish_churn_scores(spark: SparkSession, path: str) -> DataFrame:
         spark, path, default_target(spark, "churn"), dt.date.today().isoformat()
     )
     return run.predictions
+
+
+# Load, export and publish -----------------------------------------------------------------
+
+
+def _slug(path: str) -> str:
+    """A folder name that identifies a source folder."""
+    return re.sub(r"[^A-Za-z0-9._-]+", "_", path.strip("/"))
+
+
+def load_star_schema(spark: SparkSession, path: str) -> DataFrame:
+    """Checks the star tables and, when clean, writes their typed form under
+    the session's warehouse folder."""
+    return loading.load_star_schema(spark, path, default_target(spark, f"typed/{_slug(path)}"))
+
+
+def export_tables_csv(spark: SparkSession, path: str) -> DataFrame:
+    return loading.export_tables_csv(spark, path, default_target(spark, f"csv/{_slug(path)}"))
+
+
+def publish_finance_mart(spark: SparkSession, path: str) -> DataFrame:
+    return views_job.publish_mart(spark, path, default_target(spark, f"mart/{_slug(path)}"))
+
+
+def refresh_kpi_views(spark: SparkSession, path: str) -> DataFrame:
+    return views_job.refresh_kpi_views(spark, path)
+
+
+# Streams ------------------------------------------------------------------------------------
+
+
+def stream_transaction_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Streams the sales lines of ``path`` into a clean table (resuming from
+    its checkpoint when run again) and returns the table."""
+    target = default_target(spark, f"transactions_clean/{_slug(path)}")
+    ingest.start_ingest(spark, path, target, file_pattern="fact_transactions.parquet").awaitTermination()
+    return ingest.ingested_table(spark, target)
+
+
+def streaming_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Streams the sales lines of ``path`` into the daily revenue table and
+    returns it."""
+    target = default_target(spark, f"daily_revenue/{_slug(path)}")
+    cal = _wh(spark, path).calendar()
+    daily_revenue.start_daily_revenue(
+        spark, path, cal, target, file_pattern="fact_transactions.parquet"
+    ).awaitTermination()
+    return daily_revenue.published_daily_revenue(spark, target)
