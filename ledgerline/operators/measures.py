@@ -189,20 +189,26 @@ def _with_dims(wh, facts: DataFrame, dims: set[str], by: list[str], where: dict,
     return facts
 
 
+def _sales_lines(wh, by, where, dims: set[str]) -> tuple[DataFrame, list[str]]:
+    """Sales pre-aggregated to (customer_id, requested non-customer keys).
+
+    Calendar and products are small reference tables: they are joined to the
+    lines map-side, and the pre-aggregation then collapses a hot customer's
+    lines before the customer join. Every sales-based source builds this
+    frame the same way, so Spark reuses one scan and shuffle for all of them.
+    """
+    lines = _with_dims(wh, wh.sales(), dims - {"customer"}, by, where)
+    keys = sorted({"customer_id"} | {k for k in by if DIMENSION_OF[k] in dims - {"customer"}})
+    return lines.groupBy(*keys).agg(F.sum("net_revenue").alias("_r"), F.sum("direct_cost").alias("_c")), keys
+
+
 def _sales(wh, by, where, on_calendar: bool, r: str, c: str) -> tuple[DataFrame, list[str]]:
     dims = _needed("sales_all", by, where) | ({"calendar"} if on_calendar else set())
     keys = [k for k in by if DIMENSION_OF[k] in dims]
-    # Calendar and products are small reference tables: join them to the lines
-    # map-side, then pre-aggregate to (customer, keys) before the customer join
-    # so that a hot customer's lines are collapsed before any shuffle join.
-    lines = _with_dims(wh, wh.sales(), dims - {"customer"}, by, where)
-    if "customer" not in dims:
-        agg = lines.groupBy(*keys).agg(money_sum("net_revenue").alias(r), money_sum("direct_cost").alias(c))
-        return agg, keys
-    pre_keys = sorted({"customer_id"} | {k for k in keys if DIMENSION_OF[k] != "customer"})
-    pre = lines.groupBy(*pre_keys).agg(F.sum("net_revenue").alias(r), F.sum("direct_cost").alias(c))
-    joined = _with_dims(wh, pre, {"customer"}, by, where)
-    agg = joined.groupBy(*keys).agg(F.sum(r).cast(TOTAL).alias(r), F.sum(c).cast(TOTAL).alias(c))
+    pre, _ = _sales_lines(wh, by, where, dims)
+    if "customer" in dims:
+        pre = _with_dims(wh, pre, {"customer"}, by, where)
+    agg = pre.groupBy(*keys).agg(F.sum("_r").cast(TOTAL).alias(r), F.sum("_c").cast(TOTAL).alias(c))
     return agg, keys
 
 
@@ -217,12 +223,21 @@ def _ledger(wh, by, where) -> tuple[DataFrame, list[str]]:
 
 
 def _customers(wh, by, where) -> tuple[DataFrame, list[str]]:
+    """Distinct customers, active and churned, per requested customer keys.
+
+    Counted in two steps (one row per customer and group, then sums), which
+    gives distinct counts without expanding the rows once per count.
+    """
     keys = [k for k in by if DIMENSION_OF[k] == "customer"]
-    cust = _filter(wh.customers(), _conditions(where, {"customer"}))
-    agg = cust.groupBy(*keys).agg(
-        F.countDistinct("customer_id").alias("N_all"),
-        F.countDistinct(F.when(F.col("is_active") == 1, F.col("customer_id"))).alias("N_act"),
-        F.countDistinct(F.when(F.col("is_active") == 0, F.col("customer_id"))).alias("N_churn"),
+    cust = _filter(wh.customers(), _conditions(where, {"customer"})).filter(F.col("customer_id").isNotNull())
+    per = cust.groupBy(*keys, "customer_id").agg(
+        F.max((F.col("is_active") == 1).cast("int")).alias("a"),
+        F.max((F.col("is_active") == 0).cast("int")).alias("c"),
+    )
+    agg = per.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("N_all"),
+        F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("N_act"),
+        F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("N_churn"),
     )
     return agg, keys
 
@@ -243,18 +258,15 @@ def _scores(wh, by, where) -> tuple[DataFrame, list[str]]:
 
 def _risk(wh, by, where) -> tuple[DataFrame, list[str]]:
     keys = [k for k in by if DIMENSION_OF[k] in REACH["risk"]]
-    sales_dims = _needed("sales_all", by, where) - {"customer"}
-    lines = _with_dims(wh, wh.sales(), sales_dims, by, where)
-    sale_keys = sorted({"customer_id"} | {k for k in keys if DIMENSION_OF[k] != "customer"})
-    r = lines.groupBy(*sale_keys).agg(F.sum("net_revenue").alias("r"))
+    r, _ = _sales_lines(wh, by, where, _needed("sales_all", by, where))
     p = latest_customer_scores(wh.scores(), wh.customers())
     cust_dims = _needed("scores", by, where)
     p = _with_dims(wh, p, cust_dims, by, where) if cust_dims else p
     both = r.join(p, "customer_id")
     high = F.col("p") >= HIGH_RISK
     agg = both.groupBy(*keys).agg(
-        F.sum(F.when(high, F.col("r"))).cast(TOTAL).alias("RaR"),
-        F.sum(F.col("r").cast("double") * F.col("p")).alias("CWR"),
+        F.sum(F.when(high, F.col("_r"))).cast(TOTAL).alias("RaR"),
+        F.sum(F.col("_r").cast("double") * F.col("p")).alias("CWR"),
     )
     return agg, keys
 
