@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import calendar as calops
@@ -26,7 +27,7 @@ from ledgerline.operators import reports as rep
 from ledgerline.operators import scores as sc
 from ledgerline.plans import churn_job, ledger_job, views_job
 from ledgerline.sources import loading
-from ledgerline.sources.storage import default_target
+from ledgerline.sources.storage import default_target, ensure_checkpoint_dir
 from ledgerline.sources.warehouse import TABLES, Warehouse
 from ledgerline.streaming import daily_revenue, ingest
 
@@ -409,8 +410,14 @@ def approx_buying_customers_monthly(spark: SparkSession, path: str) -> DataFrame
 # Churn model ---------------------------------------------------------------------------
 
 
+def _model_inputs(spark: SparkSession, path: str) -> DataFrame:
+    # Persisted: the inputs feed the encoders' fits, the forest and scoring.
+    ensure_checkpoint_dir(spark)
+    return churn_job.model_inputs(_wh(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _holdout_model(spark: SparkSession, path: str):
-    inputs = churn_job.model_inputs(_wh(spark, path))
+    inputs = _model_inputs(spark, path)
     train, test = churn_job.split_inputs(inputs)
     return mdl.fit(train), test
 
@@ -432,7 +439,7 @@ def feature_importance(spark: SparkSession, path: str) -> DataFrame:
 
 
 def score_all_customers(spark: SparkSession, path: str) -> DataFrame:
-    inputs = churn_job.model_inputs(_wh(spark, path))
+    inputs = _model_inputs(spark, path)
     return mdl.score_customers(mdl.fit(inputs), inputs)
 
 

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators.ledger import OPEX_RATIO, ledger_postings
-from ledgerline.sources.storage import write_parquet
+from ledgerline.operators.ledger import OPEX_RATIO, ledger_blocks, number_postings
+from ledgerline.sources.storage import ensure_checkpoint_dir, write_parquet
 from ledgerline.sources.warehouse import Warehouse
 
 
 def derive_general_ledger(spark: SparkSession, source: str, target: str, ratio: float = OPEX_RATIO) -> DataFrame:
     """Write the derived ledger to ``target`` (replacing it) and return the
-    written table."""
+    written table.
+
+    The unnumbered postings are checkpointed (to the session's checkpoint
+    folder) before numbering, which reads them twice; the sales are scanned
+    once and a lost executor recomputes only from the checkpoint.
+    """
+    ensure_checkpoint_dir(spark)
     wh = Warehouse.open(spark, source)
-    ledger = ledger_postings(
+    blocks = ledger_blocks(
         wh.sales(), wh.products(), wh.calendar(), wh.weights(), wh.cost_centers(), ratio
-    )
-    write_parquet(ledger, target)
+    ).checkpoint()
+    write_parquet(number_postings(blocks), target)
     return spark.read.parquet(target)

@@ -24,3 +24,19 @@ def write_parquet(df: DataFrame, path: str) -> int:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path).count()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder that ``DataFrame.checkpoint`` writes to.
+
+    Uses the context's folder or the ``spark.checkpoint.dir`` setting of the
+    session; only when neither is set does it fall back to a folder under the
+    session's warehouse directory.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None) or default_target(spark, "_checkpoints")
+    sc.setCheckpointDir(folder)
+    return folder
