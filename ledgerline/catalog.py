@@ -419,7 +419,7 @@ def _model_inputs(spark: SparkSession, path: str) -> DataFrame:
 def _holdout_model(spark: SparkSession, path: str):
     inputs = _model_inputs(spark, path)
     train, test = churn_job.split_inputs(inputs)
-    return mdl.fit(train), test
+    return mdl.fit(inputs, train), test
 
 
 def train_churn_forest(spark: SparkSession, path: str) -> DataFrame:
