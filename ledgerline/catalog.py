@@ -24,6 +24,7 @@ from ledgerline.operators import model as mdl
 from ledgerline.operators import pricing
 from ledgerline.operators import profiling as prof
 from ledgerline.operators import reports as rep
+from ledgerline.operators import trends
 from ledgerline.operators import scores as sc
 from ledgerline.plans import churn_job, ledger_job, views_job
 from ledgerline.sources import loading
@@ -498,3 +499,22 @@ def streaming_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
         spark, path, cal, target, file_pattern="fact_transactions.parquet"
     ).awaitTermination()
     return daily_revenue.published_daily_revenue(spark, target)
+
+
+# Trends and calibration -------------------------------------------------------------------
+
+
+def variance_to_prior_month(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    pnl = kv.pnl_monthly(wh.sales(), wh.postings(), wh.calendar(), wh.accounts())
+    return trends.variance_to_prior_month(pnl)
+
+
+def score_calibration(spark: SparkSession, path: str) -> DataFrame:
+    return trends.score_calibration(_scored(spark, path))
+
+
+def monthly_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    spine = calops.customer_month_spine(wh.customers(), wh.calendar())
+    return trends.monthly_cohort_retention(spine, wh.customers())
