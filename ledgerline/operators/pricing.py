@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import MONEY
+from ledgerline.operators.joins import hot_keys, skew_split_join
 
 # Width of the intermediate products: 14 integer and 16 decimal digits.
 EXACT = "decimal(30,16)"
@@ -42,8 +43,10 @@ def driver_based_pricing(
     recomputed ``net_revenue`` and ``direct_cost``.
 
     Sales meet the small reference tables (calendar, products, factors) in
-    broadcast joins; the customer join is a shuffle join whose hot customer is
-    split by adaptive execution's skew handling.
+    broadcast joins. Each line needs its own customer's drivers, so the
+    customer join is row-level; it splits hot customers off into a broadcast
+    join (see ``joins.skew_split_join``) so that no task receives a large
+    customer's lines through the shuffle.
     """
     seg = _factors(factors, "segment", "segment", "seg_rev", "seg_cost")
     qtr = _factors(factors, "quarter", "quarter_key", "qtr_rev")
@@ -54,15 +57,15 @@ def driver_based_pricing(
     days = cal.select(
         "date_key", F.col("quarter").cast("string").alias("quarter_key"), F.col("year").cast("string").alias("year_key")
     )
-    lines = (
+    priced = (
         sales.select("transaction_id", "date_key", "customer_id", "product_id", "quantity")
         .join(days, "date_key")
         .join(products.select("product_id", F.col("base_price").cast(PRICE).alias("base"),
                               F.col("direct_cost_ratio").cast(FACTOR).alias("ratio")), "product_id")
-        .join(cust, "customer_id")
         .join(qtr, "quarter_key", "left")
         .join(yr, "year_key", "left")
     )
+    lines = skew_split_join(priced, cust, "customer_id", hot=hot_keys(sales.select("customer_id"), "customer_id"))
     revenue = _times(F.col("base"), F.col("quantity").cast("decimal(10,0)"))
     for f in (F.col("seg_rev"), F.col("tier"), F.col("qtr_rev"), F.coalesce(F.col("year_rev"), F.lit(1).cast(FACTOR))):
         revenue = _times(revenue, f)

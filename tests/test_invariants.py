@@ -110,3 +110,17 @@ def test_stratified_split_quotas_and_determinism(wh):
         assert abs(sum(r.churn_label == lab for r in test) - 0.25 * total) < 1
     again = {r.customer_id: r.split for r in features.stratified_split(labels).collect()}
     assert again == {r.customer_id: r.split for r in rows}
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from ledgerline.operators.joins import hot_keys, skew_split_join
+
+    # One hot key holding a third of the rows, plus keys missing from the dimension.
+    facts = spark.createDataFrame(
+        [(i, 7 if i % 3 == 0 else i % 50) for i in range(3000)], "id int, k int"
+    )
+    dim = spark.createDataFrame([(k, f"name {k}") for k in range(40)], "k int, name string")
+    assert [r.k for r in hot_keys(facts, "k").collect()] == [7]
+    got = skew_split_join(facts, dim, "k").select("id", "k", "name")
+    want = facts.join(dim, "k").select("id", "k", "name")
+    assert sorted(got.collect()) == sorted(want.collect())
