@@ -120,7 +120,9 @@ def test_skew_split_join_equals_plain_join(spark):
         [(i, 7 if i % 3 == 0 else i % 50) for i in range(3000)], "id int, k int"
     )
     dim = spark.createDataFrame([(k, f"name {k}") for k in range(40)], "k int, name string")
-    assert [r.k for r in hot_keys(facts, "k").collect()] == [7]
-    got = skew_split_join(facts, dim, "k").select("id", "k", "name")
+    # With at most ten hot keys, a key is hot above a tenth of the rows.
+    assert [r.k for r in hot_keys(facts, "k", max_hot=10).collect()] == [7]
+    assert hot_keys(facts, "k").count() <= 1000
+    got = skew_split_join(facts, dim, "k", max_hot=10).select("id", "k", "name")
     want = facts.join(dim, "k").select("id", "k", "name")
     assert sorted(got.collect()) == sorted(want.collect())
