@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-
 def _calendar_columns(date: Column) -> dict[str, Column]:
     return {
         "date_key": F.date_format(date, "yyyyMMdd").cast("int"),

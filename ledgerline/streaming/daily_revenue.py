@@ -10,7 +10,6 @@ trigger replayed after a restart writes the same table again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.money import cents, money_sum
