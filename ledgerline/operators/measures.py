@@ -24,13 +24,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.arith import blank_minus, blank_plus, ratio
 from ledgerline.functions.bands import HIGH_RISK
 from ledgerline.functions.money import TOTAL
 from ledgerline.operators import _sql
+from ledgerline.operators.numbering import rank_desc
 from ledgerline.operators.scores import latest_customer_scores, latest_run_rows
 
 # Dimension columns by dimension, and the key that links each to the facts.
@@ -355,10 +356,7 @@ def product_rank_by_revenue(wh, where: dict | None = None) -> DataFrame:
     ranked = _left(names, revenue.select("product_name", "R"), ["product_name"]).withColumn(
         "R", F.coalesce("R", F.lit(0).cast(TOTAL))
     )
-    # One row per distinct name: the names of a catalogue, not of its sales.
-    return ranked.select(
-        "product_name", F.rank().over(Window.orderBy(F.desc("R"))).cast("int").alias("value")
-    )
+    return rank_desc(ranked, "R", "value").select("product_name", "value")
 
 
 def kpi_slice(wh, measures: list[str], by: list[str] = (), where: dict | None = None) -> DataFrame:

@@ -52,3 +52,22 @@ def running_totals(df: DataFrame, bucket: Column, order: list, columns: list[str
     for c in columns:
         out = out.withColumn(c + suffix, F.col(f"_o_{c}") + F.sum(c).over(within))
     return out.drop(_B, *[f"_o_{c}" for c in columns])
+
+
+def rank_desc(df: DataFrame, value: str, name: str, buckets: int = 1024) -> DataFrame:
+    """Add ``name``: 1 plus the number of rows with a strictly greater
+    ``value`` (ties share a rank and leave a gap). NULL values get NULL.
+
+    Rows are reduced to distinct values with counts; the running count over
+    those runs bucket by bucket, the buckets being equal slices of the value
+    range from its scalar minimum and maximum.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+    lo = counts.agg(F.min(F.col(value).cast("double"))).scalar()
+    hi = counts.agg(F.max(F.col(value).cast("double"))).scalar()
+    span = F.when(hi > lo, hi - lo).otherwise(F.lit(1.0))
+    bucket = F.least(F.floor((hi - F.col(value).cast("double")) / span * (buckets - 1)), F.lit(buckets - 1))
+    ranked = running_totals(counts, bucket, [F.desc(value)], ["_c"]).select(
+        value, (F.col("_c_cum") - F.col("_c") + 1).cast("int").alias(name)
+    )
+    return df.join(ranked, value, "left")

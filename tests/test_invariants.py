@@ -126,3 +126,15 @@ def test_skew_split_join_equals_plain_join(spark):
     got = skew_split_join(facts, dim, "k", max_hot=10).select("id", "k", "name")
     want = facts.join(dim, "k").select("id", "k", "name")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_rank_desc_matches_sql_rank(spark):
+    from ledgerline.operators.numbering import rank_desc
+
+    rnd = random.Random(5)
+    rows = [(i, float(rnd.randint(0, 30))) for i in range(200)] + [(999, None)]
+    df = spark.createDataFrame(rows, "id int, v double")
+    got = {r.id: r.r for r in rank_desc(df, "v", "r").collect()}
+    for i, v in rows:
+        want = None if v is None else 1 + sum(1 for _, w in rows if w is not None and w > v)
+        assert got[i] == want
