@@ -33,6 +33,7 @@ def test_ingest_restarts_without_loss_or_repeats(spark, scratch_dir):
     src, target = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "clean")
     _stage(files, src, 2)
     ingest.start_ingest(spark, src, target, max_files_per_trigger=1).awaitTermination()
+    assert ingest.compact(spark, target) == 1
     _stage(files, src, 4)
     ingest.start_ingest(spark, src, target, max_files_per_trigger=1).awaitTermination()
     ingest.start_ingest(spark, src, target).awaitTermination()
@@ -40,6 +41,9 @@ def test_ingest_restarts_without_loss_or_repeats(spark, scratch_dir):
     want = ingest.latest_versions(read_raw(spark, folder, "fact_transactions"))
     assert got.count() == got.select("transaction_id").distinct().count()
     assert rows_of_spark(got) == rows_of_spark(want)
+    # Compacting again folds the later batches; the table does not change.
+    assert ingest.compact(spark, target) == 3
+    assert rows_of_spark(ingest.ingested_table(spark, target)) == rows_of_spark(want)
 
 
 def test_late_lines_update_closed_days(spark, scratch_dir):
