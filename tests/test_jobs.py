@@ -87,3 +87,17 @@ def test_ledger_table_is_replaced(spark, scratch_dir):
     a = ledger_job.derive_general_ledger(spark, data_dir("sf0.01"), target).count()
     b = ledger_job.derive_general_ledger(spark, data_dir("sf0.001"), target).count()
     assert spark.read.parquet(target).count() == b and a != b
+
+
+def test_csv_source_loads_like_parquet(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "clean")
+    _clean_copy(spark, data_dir("sf0.001"), src)
+    csv_folder = os.path.join(scratch_dir, "csv")
+    loading.export_tables_csv(spark, src, csv_folder)
+    from_parquet = loading.load_star_schema(spark, src, os.path.join(scratch_dir, "typed_p")).collect()
+    from_csv = loading.load_star_schema(spark, csv_folder, os.path.join(scratch_dir, "typed_c"), "csv").collect()
+    assert sorted(from_csv) == sorted(from_parquet) and all(r.published for r in from_csv)
+    for t in STAR_TABLES:
+        a = spark.read.parquet(os.path.join(scratch_dir, "typed_p", t))
+        b = spark.read.parquet(os.path.join(scratch_dir, "typed_c", t))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
