@@ -138,3 +138,16 @@ def test_rank_desc_matches_sql_rank(spark):
     for i, v in rows:
         want = None if v is None else 1 + sum(1 for _, w in rows if w is not None and w > v)
         assert got[i] == want
+
+
+def test_approximate_buyers_within_bounds(spark, wh):
+    approx = {r.year_month_key: r.buyers for r in
+              kpi_views.approx_buying_customers_monthly(wh.sales(), wh.calendar()).collect()}
+    exact = {r.year_month_key: r.n for r in wh.sales().join(wh.calendar(), "date_key")
+             .groupBy("year_month_key").agg(F.countDistinct("customer_id").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    for k, n in exact.items():
+        if n <= 100:
+            assert approx[k] == n
+        else:
+            assert abs(approx[k] - n) <= 0.05 * n
