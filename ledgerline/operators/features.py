@@ -27,8 +27,10 @@ SEED = 42
 
 def churn_activity_features(customers: DataFrame, activity: DataFrame) -> DataFrame:
     """Six activity features for every customer; 0 without sales."""
+    # Activity rows are one per customer and month, so counting rows counts
+    # distinct months without a distinct aggregation.
     per = activity.groupBy("customer_id").agg(
-        F.countDistinct("year_month_key").alias("active_months"),
+        F.count(F.lit(1)).alias("active_months"),
         F.sum("revenue").cast("double").alias("total_revenue"),
         # Exact decimal sum over the months with revenue, divided once.
         (F.sum("revenue").cast("double") / F.count("revenue")).alias("avg_monthly_revenue"),

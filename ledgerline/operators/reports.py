@@ -72,11 +72,12 @@ def report_segment_region(sales: DataFrame, customers: DataFrame) -> DataFrame:
     rows = customers.select("customer_id", "segment", "region", "is_active").join(
         per_customer, "customer_id", "left"
     )
+    # customer_id is the customer table's key, so rows count customers.
     agg = rows.groupBy("segment", "region").agg(
         F.sum("r").cast(TOTAL).alias("total_revenue"),
         F.sum("c").cast(TOTAL).alias("total_cogs"),
-        F.countDistinct("customer_id").alias("n"),
-        F.countDistinct(F.when(F.col("is_active") == 1, F.col("customer_id"))).alias("active"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("is_active") == 1).alias("active"),
     )
     arpu = ratio("total_revenue", "n")
     per_active = ratio(blank_minus("total_revenue", "total_cogs"), "active")
