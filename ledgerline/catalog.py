@@ -518,3 +518,8 @@ def monthly_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
     wh = _wh(spark, path)
     spine = calops.customer_month_spine(wh.customers(), wh.calendar())
     return trends.monthly_cohort_retention(spine, wh.customers())
+
+
+def customer_band_migration(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return trends.customer_band_migration(_activity(wh), wh.calendar())

@@ -4,14 +4,16 @@
 - Calibration of published churn scores: mean score beside observed churn per
   score band.
 - Retention of acquisition-month cohorts, month by month.
+- Movement of customers between lifetime revenue bands, year by year.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.arith import ratio
+from ledgerline.functions.bands import revenue_band, revenue_band_sort
 from ledgerline.functions.money import TOTAL
 from ledgerline.operators import _sql, kpi_views
 
@@ -94,6 +96,41 @@ def monthly_cohort_retention(spine: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
+def customer_band_migration(activity: DataFrame, cal: DataFrame) -> DataFrame:
+    """Customers moving between lifetime-to-date revenue bands from one year to
+    the next.
+
+    For each known customer with sales on calendar days, every year from its
+    first sale year to the calendar's last year gets its cumulative revenue to
+    that year's end and that total's band. Consecutive years of a customer are
+    paired by an equi-join on (customer, year + 1) and the pairs are counted
+    per (year, from band, to band). The cumulative window holds one customer's
+    years only.
+    """
+    yearly = activity.groupBy("customer_id", "year").agg(F.sum("revenue").alias("r"))
+    last_year = cal.agg(F.max("year")).scalar()
+    first = yearly.groupBy("customer_id").agg(F.min("year").alias("y0"))
+    years = first.select("customer_id", F.explode(F.sequence(F.col("y0"), last_year)).alias("year"))
+    cum = Window.partitionBy("customer_id").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    banded = (
+        years.join(yearly, ["customer_id", "year"], "left")
+        .withColumn("ltd", F.sum(F.coalesce("r", F.lit(0))).over(cum).cast(TOTAL))
+        .select("customer_id", "year", revenue_band("ltd").alias("band"), revenue_band_sort("ltd").alias("sort"))
+    )
+    nxt = banded.select(
+        "customer_id", (F.col("year") - 1).alias("year"),
+        F.col("band").alias("to_band"), F.col("sort").alias("to_band_sort"),
+    )
+    return (
+        banded.join(nxt, ["customer_id", "year"])
+        .groupBy("year", F.col("band").alias("from_band"), F.col("sort").alias("from_band_sort"),
+                 "to_band", "to_band_sort")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .select((F.col("year")).alias("from_year"), (F.col("year") + 1).alias("to_year"), "from_band",
+                "from_band_sort", "to_band", "to_band_sort", "customers")
+    )
+
+
 _LINES_SQL = " UNION ALL ".join(
     f"SELECT c.year_month_key, '{x}' AS line, c.{x} AS value, p.{x} AS prior_value FROM pnl c "
     f"LEFT JOIN pnl p ON p.year * 12 + p.month = c.year * 12 + c.month - 1"
@@ -132,3 +169,24 @@ ob AS (SELECT cust.cohort, CAST(spine.year * 12 + spine.month - 1 - cust.ci AS I
 SELECT ob.cohort AS cohort_year_month_key, ob.k AS months_since_acquisition, sizes.cohort_customers,
        ob.retained_customers, CAST(ob.retained_customers AS DOUBLE) / sizes.cohort_customers AS retention_rate
 FROM ob JOIN sizes ON sizes.cohort = ob.cohort"""
+
+
+_BAND_OF = """CASE WHEN {x} < 1000 THEN '<1K' WHEN {x} < 5000 THEN '1K–5K' WHEN {x} < 10000 THEN '5K–10K'
+     WHEN {x} < 50000 THEN '10K–50K' WHEN {x} < 200000 THEN '50K–200K' ELSE '200K+' END"""
+_SORT_OF = """CASE WHEN {x} < 1000 THEN 1 WHEN {x} < 5000 THEN 2 WHEN {x} < 10000 THEN 3
+     WHEN {x} < 50000 THEN 4 WHEN {x} < 200000 THEN 5 ELSE 6 END"""
+
+CUSTOMER_BAND_MIGRATION_SQL = f"""WITH {_sql.SALES},
+yearly AS (SELECT s.customer_id, t.year, sum(s.net_revenue) AS r
+           FROM s JOIN dim_time t ON t.date_key = s.date_key
+           WHERE s.customer_id IN (SELECT customer_id FROM dim_customer) GROUP BY 1, 2),
+yrs AS (SELECT customer_id, unnest(range(min(year), (SELECT max(year) FROM dim_time) + 1)) AS year
+        FROM yearly GROUP BY customer_id),
+ltd AS (SELECT yrs.customer_id, yrs.year,
+               sum(coalesce(yearly.r, 0)) OVER (PARTITION BY yrs.customer_id ORDER BY yrs.year) AS v
+        FROM yrs LEFT JOIN yearly ON yearly.customer_id = yrs.customer_id AND yearly.year = yrs.year),
+b AS (SELECT customer_id, year, {_BAND_OF.format(x="v")} AS band, {_SORT_OF.format(x="v")} AS sort FROM ltd)
+SELECT a.year AS from_year, a.year + 1 AS to_year, a.band AS from_band, a.sort AS from_band_sort,
+       n.band AS to_band, n.sort AS to_band_sort, count(*) AS customers
+FROM b a JOIN b n ON n.customer_id = a.customer_id AND n.year = a.year + 1
+GROUP BY 1, 2, 3, 4, 5, 6"""
