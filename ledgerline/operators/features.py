@@ -81,7 +81,7 @@ def model_inputs(customers: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
-def _one_hot(customers: DataFrame, inputs: DataFrame, column: str) -> DataFrame:
+def _one_hot(customers: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Indicator array per customer over the sorted non-NULL values of ``column``.
 
     The value list stays in Spark: each value gets its position among the
@@ -99,7 +99,7 @@ def _one_hot(customers: DataFrame, inputs: DataFrame, column: str) -> DataFrame:
         F.concat(F.array_repeat(zero, pos.cast("int")), F.array(F.lit(1.0)),
                  F.array_repeat(zero, (k - pos - 1).cast("int")))
     )
-    return inputs.join(positions, column, "left").select("customer_id", arr.alias(f"{column}_hot"))
+    return rows.join(positions, column, "left").select("customer_id", arr.alias(f"{column}_hot"))
 
 
 def feature_encoding(customers: DataFrame, activity: DataFrame) -> DataFrame:
@@ -109,8 +109,9 @@ def feature_encoding(customers: DataFrame, activity: DataFrame) -> DataFrame:
     inputs = model_inputs(customers, activity)
     numeric = F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES])
     out = inputs.select("customer_id", numeric.alias("_num"))
+    # Indicators depend on the customer table alone, so sales are read once.
     for c in CATEGORICAL_FEATURES:
-        out = out.join(_one_hot(customers, inputs, c), "customer_id")
+        out = out.join(_one_hot(customers, customers, c), "customer_id")
     return out.select("customer_id", F.concat("_num", *[f"{c}_hot" for c in CATEGORICAL_FEATURES]).alias("features"))
 
 

@@ -323,7 +323,15 @@ def evaluate(wh, measures: list[str], by: list[str] = (), where: dict | None = N
     if bad:
         raise ValueError(f"not dimension columns: {bad}")
     sources = sorted({BASE[b] for m in measures for b in MEASURES[m].bases})
+    # With a calendar column requested, sales of any date are sales on
+    # calendar days: both sales sources are then one aggregate.
+    same_sales = {"sales_cal", "sales_all"} <= set(sources) and "calendar" in _needed("sales_all", by, where)
+    if same_sales:
+        sources.remove("sales_all")
     frames = {s: _SOURCES[s](wh, by, where) for s in sources}
+    if same_sales:
+        cal_sales, keys = frames["sales_cal"]
+        frames["sales_cal"] = (cal_sales.withColumns({"R_all": F.col("R_cal"), "C_all": F.col("C_cal")}), keys)
     full = [s for s in sources if len(frames[s][1]) == len(by)]
     if by and not full:
         raise ValueError("no requested measure is defined at the grain of all grouping columns")

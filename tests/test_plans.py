@@ -48,3 +48,8 @@ def test_no_cartesian_products(spark):
     for name in QUERIES:
         plan = _plan(getattr(catalog, name)(spark, data_dir("sf0.001")))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_feature_encoding_scans_sales_once(spark):
+    plan = _plan(catalog.feature_encoding(spark, data_dir("sf0.001")))
+    assert plan.count("fact_transactions.parquet") == 1
