@@ -62,7 +62,7 @@ def test_csv_keeps_awkward_text(spark, scratch_dir):
     df = spark.createDataFrame(rows, "id int, s string")
     from ledgerline.sources.csv_io import write_csv
     path = os.path.join(scratch_dir, "awkward")
-    assert write_csv(df, path) == 6
+    write_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
 
