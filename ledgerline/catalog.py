@@ -307,6 +307,11 @@ def report_opex_by_cost_center(spark: SparkSession, path: str) -> DataFrame:
     return rep.report_opex_by_cost_center(wh.raw("fact_financials"), wh.accounts(), wh.cost_centers())
 
 
+def report_opex_by_cost_center_monthly(spark: SparkSession, path: str) -> DataFrame:
+    wh = _wh(spark, path)
+    return rep.report_opex_by_cost_center_monthly(wh.postings(), wh.calendar(), wh.accounts(), wh.cost_centers())
+
+
 def report_product_mix(spark: SparkSession, path: str) -> DataFrame:
     return rep.report_product_mix(kv.all_views(_wh(spark, path))["vw_product_profitability"])
 

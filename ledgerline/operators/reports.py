@@ -33,6 +33,26 @@ def report_opex_by_cost_center(raw_postings: DataFrame, accounts: DataFrame, cos
     )
 
 
+def report_opex_by_cost_center_monthly(
+    postings: DataFrame, cal: DataFrame, accounts: DataFrame, cost_centers: DataFrame
+) -> DataFrame:
+    """OPEX per cost center and calendar month, for the cost-center trend.
+
+    Postings on accounts of type exactly ``OPEX`` whose whole date key is a
+    calendar day; NULL and unknown cost centers keep rows of their own.
+    """
+    opex_accounts = accounts.filter(F.col("account_type") == "OPEX").select("account_id")
+    per = (
+        postings.join(opex_accounts, "account_id", "left_semi")
+        .join(cal.select("date_key", "year_month_key"), "date_key")
+        .groupBy("cost_center_id", "year_month_key")
+        .agg((-F.sum("amount")).cast(TOTAL).alias("opex"))
+    )
+    return per.join(cost_centers.select("cost_center_id", "department"), "cost_center_id", "left").select(
+        "cost_center_id", "department", "year_month_key", "opex"
+    )
+
+
 def report_product_mix(product_profitability: DataFrame) -> DataFrame:
     """Revenue, share of total, margin pct and allocated OPEX per product, over
     all months."""
@@ -153,3 +173,10 @@ SELECT product_id, product_name, revenue,
        CAST(revenue AS DOUBLE) / NULLIF(CAST((SELECT sum(revenue) FROM per) AS DOUBLE), 0) AS revenue_share,
        CAST(gm AS DOUBLE) / NULLIF(CAST(revenue AS DOUBLE), 0) AS gm_pct, opex_allocated
 FROM per"""
+
+REPORT_OPEX_BY_COST_CENTER_MONTHLY_SQL = f"""WITH {_sql.POSTINGS}, {_sql.CAL}
+SELECT gl.cost_center_id, cc.department, cal.year_month_key, -sum(gl.amount) AS opex
+FROM gl JOIN cal ON cal.date_key = gl.date_key
+JOIN dim_account a ON a.account_id = gl.account_id AND a.account_type = 'OPEX'
+LEFT JOIN dim_cost_center cc ON cc.cost_center_id = gl.cost_center_id
+GROUP BY 1, 2, 3"""
