@@ -196,7 +196,8 @@ def _sales_lines(wh, by, where, dims: set[str]) -> tuple[DataFrame, list[str]]:
     Calendar and products are small reference tables: they are joined to the
     lines map-side, and the pre-aggregation then collapses a hot customer's
     lines before the customer join. Every sales-based source builds this
-    frame the same way, so Spark reuses one scan and shuffle for all of them.
+    frame the same way, so sources that read the same columns share one scan
+    and shuffle (Spark reuses the identical exchange).
     """
     lines = _with_dims(wh, wh.sales(), dims - {"customer"}, by, where)
     keys = sorted({"customer_id"} | {k for k in by if DIMENSION_OF[k] in dims - {"customer"}})
