@@ -53,13 +53,22 @@ def _binned(long: DataFrame, group: list[str], bins: int) -> DataFrame:
         F.when(same, F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
         F.when(same, F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    b = F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int") + 1, F.lit(bins))
+    # The bin from the width, then moved by one where floating point puts a
+    # value on the wrong side of the edges that are reported for its bin.
+    guess = F.least(F.greatest(F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int") + 1, F.lit(1)), F.lit(bins))
+    lower = F.col("lo") + (guess - 1) * F.col("w")
+    upper = F.col("lo") + guess * F.col("w")
+    b = (
+        F.when((F.col("v") < lower) & (guess > 1), guess - 1)
+        .when((F.col("v") >= upper) & (guess < bins), guess + 1)
+        .otherwise(guess)
+    )
     counts = long.join(ranges, group).groupBy(*group, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    grid = ranges.select(*group, "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    grid = ranges.select(*group, "lo", "hi", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, [*group, "bin"], "left").select(
         *group, "bin",
         (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
-        (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
+        F.when(F.col("bin") == bins, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
     )
 
@@ -141,10 +150,16 @@ _BINS = """ranges AS (SELECT feature, CASE WHEN min(v) = max(v) THEN min(v) - 0.
                          CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
                   FROM long GROUP BY feature),
 r AS (SELECT *, (hi - lo) / {bins} AS w FROM ranges),
-cnt AS (SELECT long.feature, least(CAST(floor((v - lo) / w) AS INTEGER) + 1, {bins}) AS bin, count(*) AS n
-        FROM long JOIN r ON r.feature = long.feature GROUP BY 1, 2),
-grid AS (SELECT feature, lo, w, CAST(unnest(range(1, {bins} + 1)) AS INTEGER) AS bin FROM r)
-SELECT {select} grid.bin, grid.lo + (grid.bin - 1) * grid.w AS lower, grid.lo + grid.bin * grid.w AS upper,
+g0 AS (SELECT long.feature, v, lo, w,
+              least(greatest(CAST(floor((v - lo) / w) AS INTEGER) + 1, 1), {bins}) AS guess
+       FROM long JOIN r ON r.feature = long.feature),
+cnt AS (SELECT feature, CASE WHEN v < lo + (guess - 1) * w AND guess > 1 THEN guess - 1
+                             WHEN v >= lo + guess * w AND guess < {bins} THEN guess + 1
+                             ELSE guess END AS bin, count(*) AS n
+        FROM g0 GROUP BY 1, 2),
+grid AS (SELECT feature, lo, hi, w, CAST(unnest(range(1, {bins} + 1)) AS INTEGER) AS bin FROM r)
+SELECT {select} grid.bin, grid.lo + (grid.bin - 1) * grid.w AS lower,
+       CASE WHEN grid.bin = {bins} THEN grid.hi ELSE grid.lo + grid.bin * grid.w END AS upper,
        coalesce(cnt.n, 0) AS n
 FROM grid LEFT JOIN cnt ON cnt.feature = grid.feature AND cnt.bin = grid.bin"""
 

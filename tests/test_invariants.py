@@ -151,3 +151,20 @@ def test_approximate_buyers_within_bounds(spark, wh):
             assert approx[k] == n
         else:
             assert abs(approx[k] - n) <= 0.05 * n
+
+
+def test_histogram_bins_follow_their_edges(spark):
+    from ledgerline.operators.profiling import probability_histogram
+
+    rnd = random.Random(9)
+    lo, hi = 0.12, 0.97
+    w = (hi - lo) / 40
+    # Values on the edges as reported, plus random ones and both ends.
+    values = [lo + k * w for k in range(41)] + [rnd.uniform(lo, hi) for _ in range(300)] + [lo, hi]
+    scored = spark.createDataFrame([(float(v),) for v in values], "p double")
+    rows = {r.bin: r for r in probability_histogram(scored).collect()}
+    assert sorted(rows) == list(range(1, 41)) and rows[40].upper == max(values)
+    for b, r in rows.items():
+        inside = [v for v in values if r.lower <= v < r.upper or (b == 40 and r.lower <= v <= r.upper)]
+        assert r.n == len(inside), b
+    assert sum(r.n for r in rows.values()) == len(values)
