@@ -5,9 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from ledgerline import catalog
+from ledgerline.session import builder
 
 
 def query_names() -> list[str]:
@@ -31,7 +30,7 @@ def main() -> None:
         return
     if args.query not in query_names():
         parser.error(f"unknown query {args.query}")
-    spark = SparkSession.builder.appName(f"ledgerline {args.query}").getOrCreate()
+    spark = builder(f"ledgerline {args.query}").getOrCreate()
     df = getattr(catalog, args.query)(spark, args.folder)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -7,3 +7,4 @@ def test_every_catalog_query_is_listed():
     names = set(query_names())
     assert {"vw_pnl_monthly", "kpi_slice", "stream_transaction_ingest", "monthly_cohort_retention"} <= names
     assert len(names) == 94
+

@@ -53,3 +53,8 @@ def test_no_cartesian_products(spark):
 def test_feature_encoding_scans_sales_once(spark):
     plan = _plan(catalog.feature_encoding(spark, data_dir("sf0.001")))
     assert plan.count("fact_transactions.parquet") == 1
+
+
+def test_pricing_splits_hot_customers(spark):
+    plan = _plan(catalog.driver_based_pricing(spark, data_dir("sf0.001")))
+    assert "LeftSemi" in plan and "LeftAnti" in plan and "Union" in plan
