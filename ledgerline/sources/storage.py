@@ -16,13 +16,17 @@ def default_target(spark: SparkSession, name: str) -> str:
     return f"{root}/ledgerline/{name}"
 
 
-def write_parquet(df: DataFrame, path: str) -> int:
-    """Replace ``path`` with ``df`` as Parquet and return the rows written.
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Replace ``path`` with ``df`` as Parquet (optionally in ``partition_by``
+    folders) and return the rows written.
 
     The count comes from the written files' footers, not from a second pass
     over the data.
     """
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 

@@ -101,3 +101,18 @@ def test_csv_source_loads_like_parquet(spark, scratch_dir):
         a = spark.read.parquet(os.path.join(scratch_dir, "typed_p", t))
         b = spark.read.parquet(os.path.join(scratch_dir, "typed_c", t))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_partitioned_facts_prune_months(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "clean")
+    _clean_copy(spark, data_dir("sf0.001"), src)
+    plain, parts = os.path.join(scratch_dir, "plain"), os.path.join(scratch_dir, "parts")
+    loading.load_star_schema(spark, src, plain)
+    loading.load_star_schema(spark, src, parts, partition_facts=True)
+    a = spark.read.parquet(os.path.join(plain, "fact_transactions"))
+    b = spark.read.parquet(os.path.join(parts, "fact_transactions"))
+    assert b.drop("year_month_key").exceptAll(a).count() == 0 and a.count() == b.count()
+    month = b.filter(F.col("year_month_key") == 202301)
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year_month_key" in plan
+    assert month.count() == a.filter((F.col("date_key") >= 20230101) & (F.col("date_key") <= 20230131)).count()
