@@ -1,7 +1,8 @@
 """Typed access to the raw star-schema tables of one folder.
 
-A :class:`Warehouse` opens ``<folder>/<table>.parquet`` lazily and hands out
-typed frames: money rounded half up to cents as decimals, float-formatted
+A :class:`Warehouse` opens ``<folder>/<table>.parquet`` (or, for tables
+written by Spark such as the typed load, ``<folder>/<table>/``) lazily and
+hands out typed frames: money rounded half up to cents as decimals, float-formatted
 ledger keys turned into integers when whole, and the calendar extended with
 its month labels. Nothing is read until an action runs, so column pruning and
 filter pushdown reach the Parquet scans.
@@ -49,17 +50,23 @@ class Warehouse:
     spark: SparkSession
     path: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    # "files": <folder>/<table>.parquet (raw extracts); "folders":
+    # <folder>/<table>/ (tables written by Spark, such as the typed load).
+    layout: str = "files"
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "Warehouse":
-        return cls(spark, path.rstrip("/"))
+    def open(cls, spark: SparkSession, path: str, layout: str = "files") -> "Warehouse":
+        if layout not in ("files", "folders"):
+            raise ValueError(f"unknown layout {layout}")
+        return cls(spark, path.rstrip("/"), layout=layout)
 
     def raw(self, name: str) -> DataFrame:
         """The table as stored."""
         if name not in self.frames:
             if self.path is None:
                 raise KeyError(f"table {name} was not given and no folder is set")
-            self.frames[name] = self.spark.read.parquet(f"{self.path}/{name}.parquet")
+            suffix = ".parquet" if self.layout == "files" else ""
+            self.frames[name] = self.spark.read.parquet(f"{self.path}/{name}{suffix}")
         return self.frames[name]
 
     # Dimensions -----------------------------------------------------------

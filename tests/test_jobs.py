@@ -116,3 +116,22 @@ def test_partitioned_facts_prune_months(spark, scratch_dir):
     plan = month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year_month_key" in plan
     assert month.count() == a.filter((F.col("date_key") >= 20230101) & (F.col("date_key") <= 20230131)).count()
+
+
+def test_views_over_typed_tables_equal_views_over_extracts(spark, scratch_dir):
+    from ledgerline.operators import kpi_views, measures
+    from ledgerline.sources.warehouse import Warehouse
+    from tests.helpers import rows_of_spark
+
+    src = os.path.join(scratch_dir, "clean")
+    _clean_copy(spark, data_dir("sf0.001"), src)
+    typed_folder = os.path.join(scratch_dir, "typed")
+    loading.load_star_schema(spark, src, typed_folder)
+    for t in ("opex_weights", "pricing_factors", "churn_scores"):
+        loading.read_raw(spark, src, t).write.mode("overwrite").parquet(os.path.join(typed_folder, t))
+    raw, typed_wh = Warehouse.open(spark, src), Warehouse.open(spark, typed_folder, layout="folders")
+    for name in ("vw_pnl_monthly", "vw_customer_profitability", "vw_product_profitability"):
+        assert rows_of_spark(kpi_views.all_views(raw)[name]) == rows_of_spark(kpi_views.all_views(typed_wh)[name])
+    names = ["total_revenue", "operating_profit", "arpu", "revenue_at_risk"]
+    assert rows_of_spark(measures.evaluate(raw, names, ["year"])) == rows_of_spark(
+        measures.evaluate(typed_wh, names, ["year"]))
