@@ -26,7 +26,9 @@ def main() -> None:
     parser.add_argument("--list", action="store_true", help="list the queries")
     args = parser.parse_args()
     if args.list or not args.query:
-        print("\n".join(query_names()))
+        for name in query_names():
+            doc = (getattr(catalog, name).__doc__ or "").strip().splitlines()
+            print(f"{name:40s} {doc[0] if doc else ''}")
         return
     if args.query not in query_names():
         parser.error(f"unknown query {args.query}")

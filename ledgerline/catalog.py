@@ -41,80 +41,96 @@ def _wh(spark: SparkSession, path: str) -> Warehouse:
 
 
 def vw_revenue_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue per calendar day with sales."""
     wh = _wh(spark, path)
     return kv.revenue_daily(wh.sales(), wh.calendar())
 
 
 def vw_cogs_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Direct cost per calendar day with sales."""
     wh = _wh(spark, path)
     return kv.cogs_daily(wh.sales(), wh.calendar())
 
 
 def vw_margin_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Daily revenue, cost, gross margin and margin percentage."""
     wh = _wh(spark, path)
     return kv.margin_daily(wh.sales(), wh.calendar())
 
 
 def vw_revenue_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue per calendar month with sales."""
     wh = _wh(spark, path)
     return kv.revenue_monthly(wh.sales(), wh.calendar())
 
 
 def vw_cogs_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """Direct cost per calendar month with sales."""
     wh = _wh(spark, path)
     return kv.cogs_monthly(wh.sales(), wh.calendar())
 
 
 def vw_opex_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """OPEX per month from postings on OPEX accounts, as a positive cost."""
     wh = _wh(spark, path)
     return kv.opex_monthly(wh.postings(), wh.calendar(), wh.accounts())
 
 
 def vw_pnl_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly profit and loss; OPEX and operating profit stay NULL for months without OPEX."""
     wh = _wh(spark, path)
     return kv.pnl_monthly(wh.sales(), wh.postings(), wh.calendar(), wh.accounts())
 
 
 def vw_customer_profitability(spark: SparkSession, path: str) -> DataFrame:
+    """Lifetime revenue, cost, margin and revenue band of every buying customer."""
     wh = _wh(spark, path)
     return kv.customer_profitability(wh.sales(), wh.customers())
 
 
 def vw_customer_activity_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue, cost and line count per known customer and month with sales."""
     wh = _wh(spark, path)
     return kv.customer_activity_monthly(wh.sales(), wh.calendar(), wh.customers())
 
 
 def vw_segment_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Buying customers, totals and unweighted mean margin percentage per segment."""
     wh = _wh(spark, path)
     return kv.segment_summary(kv.customer_profitability(wh.sales(), wh.customers()))
 
 
 def vw_product_pnl_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue, cost and margin per product and month."""
     wh = _wh(spark, path)
     return kv.product_pnl_monthly(wh.sales(), wh.calendar())
 
 
 def vw_total_revenue_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """Product revenue re-summed per month."""
     wh = _wh(spark, path)
     return kv.total_revenue_monthly(kv.product_pnl_monthly(wh.sales(), wh.calendar()))
 
 
 def vw_product_revenue_share(spark: SparkSession, path: str) -> DataFrame:
+    """Each product's share of its month's revenue."""
     wh = _wh(spark, path)
     return kv.product_revenue_share(kv.product_pnl_monthly(wh.sales(), wh.calendar()))
 
 
 def vw_opex_total_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly OPEX under the column name used for allocation."""
     wh = _wh(spark, path)
     return kv.opex_total_monthly(wh.postings(), wh.calendar(), wh.accounts())
 
 
 def vw_product_opex_allocated(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly OPEX allocated to products by revenue share."""
     return kv.all_views(_wh(spark, path))["vw_product_opex_allocated"]
 
 
 def vw_product_profitability(spark: SparkSession, path: str) -> DataFrame:
+    """Known products' monthly profit after allocated OPEX."""
     return kv.all_views(_wh(spark, path))["vw_product_profitability"]
 
 
@@ -123,20 +139,24 @@ def vw_product_profitability(spark: SparkSession, path: str) -> DataFrame:
 
 
 def calendar_dimension(spark: SparkSession, path: str) -> DataFrame:
+    """Calendar over the span of dim_time with date parts and month labels."""
     return calops.calendar_dimension(_wh(spark, path).raw("dim_time"))
 
 
 def customer_active_flag(spark: SparkSession, path: str) -> DataFrame:
+    """Churn dates cleared after the horizon and the recomputed active flag."""
     wh = _wh(spark, path)
     return calops.customer_active_flag(wh.customers(), wh.calendar())
 
 
 def customer_month_spine(spark: SparkSession, path: str) -> DataFrame:
+    """Every calendar month each customer was on book."""
     wh = _wh(spark, path)
     return calops.customer_month_spine(wh.customers(), wh.calendar())
 
 
 def driver_based_pricing(spark: SparkSession, path: str) -> DataFrame:
+    """Each sale's revenue and cost recomputed from list price and pricing drivers."""
     wh = _wh(spark, path)
     return pricing.driver_based_pricing(
         wh.raw("fact_transactions"), wh.customers(), wh.products(), wh.calendar(), wh.pricing_factors()
@@ -147,6 +167,7 @@ def driver_based_pricing(spark: SparkSession, path: str) -> DataFrame:
 
 
 def revenue_account_mapping(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue account of each sale line of a known product."""
     wh = _wh(spark, path)
     return ledgerops.revenue_account_mapping(wh.sales(), wh.products()).select(
         "transaction_id", "product_id", "category", "account_id"
@@ -154,25 +175,30 @@ def revenue_account_mapping(spark: SparkSession, path: str) -> DataFrame:
 
 
 def opex_account_mapping(spark: SparkSession, path: str) -> DataFrame:
+    """OPEX account of each cost center."""
     return ledgerops.opex_account_mapping(_wh(spark, path).cost_centers())
 
 
 def revenue_postings(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue postings per day and revenue account."""
     wh = _wh(spark, path)
     return ledgerops.revenue_postings(wh.sales(), wh.products())
 
 
 def cogs_postings(spark: SparkSession, path: str) -> DataFrame:
+    """Negative cost-of-goods postings per day."""
     wh = _wh(spark, path)
     return ledgerops.cogs_postings(wh.sales(), wh.products())
 
 
 def monthly_opex_accrual(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly OPEX accrual dated at the month-end day."""
     wh = _wh(spark, path)
     return ledgerops.monthly_opex_accrual(wh.sales(), wh.products(), wh.calendar())
 
 
 def cost_center_opex_allocation(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly OPEX postings per cost center."""
     wh = _wh(spark, path)
     return ledgerops.cost_center_opex_allocation(
         wh.sales(), wh.products(), wh.calendar(), wh.weights(), wh.cost_centers()
@@ -180,6 +206,7 @@ def cost_center_opex_allocation(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ledger_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly sales revenue beside revenue posted in the ledger."""
     wh = _wh(spark, path)
     return ledgerops.ledger_reconciliation(wh.sales(), wh.postings(), wh.calendar(), wh.accounts())
 
@@ -251,6 +278,7 @@ high_risk_customer_pct = _overall("high_risk_customer_pct")
 
 
 def product_rank_by_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Rank of every product name by lifetime revenue."""
     return ms.product_rank_by_revenue(_wh(spark, path))
 
 
@@ -262,6 +290,7 @@ KPI_SLICE_MEASURES = [
 
 
 def kpi_slice(spark: SparkSession, path: str) -> DataFrame:
+    """Headline measures side by side by year and segment."""
     return ms.kpi_slice(_wh(spark, path), KPI_SLICE_MEASURES, ["year", "segment"])
 
 
@@ -269,32 +298,38 @@ def kpi_slice(spark: SparkSession, path: str) -> DataFrame:
 
 
 def churn_risk_bands(spark: SparkSession, path: str) -> DataFrame:
+    """Every score row with its risk band."""
     return sc.churn_risk_bands(_wh(spark, path).scores())
 
 
 def churn_risk_by_segment(spark: SparkSession, path: str) -> DataFrame:
+    """Mean latest-run score per segment, ascending."""
     wh = _wh(spark, path)
     return sc.churn_risk_by(wh.scores(), wh.customers(), "segment")
 
 
 def churn_risk_by_region(spark: SparkSession, path: str) -> DataFrame:
+    """Mean latest-run score per region, ascending."""
     wh = _wh(spark, path)
     return sc.churn_risk_by(wh.scores(), wh.customers(), "region")
 
 
 def revenue_at_risk_summary(spark: SparkSession, path: str) -> DataFrame:
+    """High-risk customers, their revenue, total revenue and the share at risk."""
     wh = _wh(spark, path)
     activity = kv.customer_activity_monthly(wh.sales(), wh.calendar(), wh.customers())
     return sc.revenue_at_risk_summary(activity, wh.scores(), wh.customers())
 
 
 def customer_risk_profitability(spark: SparkSession, path: str) -> DataFrame:
+    """Buying customers' profitability beside their latest score and band."""
     wh = _wh(spark, path)
     prof = kv.customer_profitability(wh.sales(), wh.customers())
     return sc.customer_risk_profitability(prof, wh.scores(), wh.customers())
 
 
 def report_churn_bands(spark: SparkSession, path: str) -> DataFrame:
+    """Customers, high-risk customers and revenue at risk per risk band."""
     wh = _wh(spark, path)
     return sc.report_churn_bands(wh.sales(), wh.scores(), wh.customers())
 
@@ -303,30 +338,36 @@ def report_churn_bands(spark: SparkSession, path: str) -> DataFrame:
 
 
 def report_opex_by_cost_center(spark: SparkSession, path: str) -> DataFrame:
+    """OPEX per cost center over the whole ledger."""
     wh = _wh(spark, path)
     return rep.report_opex_by_cost_center(wh.raw("fact_financials"), wh.accounts(), wh.cost_centers())
 
 
 def report_opex_by_cost_center_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """OPEX per cost center and calendar month."""
     wh = _wh(spark, path)
     return rep.report_opex_by_cost_center_monthly(wh.postings(), wh.calendar(), wh.accounts(), wh.cost_centers())
 
 
 def report_product_mix(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue, share, margin percentage and allocated OPEX per product."""
     return rep.report_product_mix(kv.all_views(_wh(spark, path))["vw_product_profitability"])
 
 
 def report_revenue_bands(spark: SparkSession, path: str) -> DataFrame:
+    """Buying customers and revenue per revenue band, in band order."""
     wh = _wh(spark, path)
     return rep.report_revenue_bands(kv.customer_profitability(wh.sales(), wh.customers()))
 
 
 def report_segment_region(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue, ARPU and customer margin percentage per segment and region."""
     wh = _wh(spark, path)
     return rep.report_segment_region(wh.sales(), wh.customers())
 
 
 def report_executive_summary(spark: SparkSession, path: str) -> DataFrame:
+    """One row of headline figures."""
     return rep.report_executive_summary(_wh(spark, path))
 
 
@@ -339,22 +380,27 @@ def _scored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, path: str) -> DataFrame:
+    """Exact ROC AUC of latest-run scores against churn labels."""
     return ev.roc_auc(_scored(spark, path))
 
 
 def accuracy(spark: SparkSession, path: str) -> DataFrame:
+    """Share of scored customers predicted right at threshold 0.5."""
     return ev.accuracy(_scored(spark, path))
 
 
 def classification_report(spark: SparkSession, path: str) -> DataFrame:
+    """Precision, recall, F1 and support per class and averaged."""
     return ev.classification_report(_scored(spark, path))
 
 
 def confusion_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """Scored customers per actual and predicted class."""
     return ev.confusion_matrix(_scored(spark, path))
 
 
 def roc_curve(spark: SparkSession, path: str) -> DataFrame:
+    """False and true positive rates at each distinct score."""
     return ev.roc_curve(_scored(spark, path))
 
 
@@ -366,24 +412,29 @@ def _activity(wh: Warehouse) -> DataFrame:
 
 
 def churn_activity_features(spark: SparkSession, path: str) -> DataFrame:
+    """Six sales-activity features per customer."""
     wh = _wh(spark, path)
     return feat.churn_activity_features(wh.customers(), _activity(wh))
 
 
 def customer_tenure(spark: SparkSession, path: str) -> DataFrame:
+    """Days on book to churn or to the end of the customer data."""
     return feat.customer_tenure(_wh(spark, path).customers())
 
 
 def churn_label(spark: SparkSession, path: str) -> DataFrame:
+    """Churn label from the stored active flag."""
     return feat.churn_label(_wh(spark, path).customers())
 
 
 def feature_encoding(spark: SparkSession, path: str) -> DataFrame:
+    """Each customer's model input vector."""
     wh = _wh(spark, path)
     return feat.feature_encoding(wh.customers(), _activity(wh))
 
 
 def stratified_split(spark: SparkSession, path: str) -> DataFrame:
+    """Seeded 75/25 split that keeps the label ratio."""
     return feat.stratified_split(feat.churn_label(_wh(spark, path).customers()))
 
 
@@ -391,24 +442,29 @@ def stratified_split(spark: SparkSession, path: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Type, row count and NULL count per table column."""
     wh = _wh(spark, path)
     return prof.table_profile({t: wh.raw(t) for t in TABLES})
 
 
 def feature_histograms(spark: SparkSession, path: str) -> DataFrame:
+    """Ten equal-width bins per model feature."""
     wh = _wh(spark, path)
     return prof.feature_histograms(wh.customers(), _activity(wh))
 
 
 def probability_histogram(spark: SparkSession, path: str) -> DataFrame:
+    """Forty equal-width bins of latest-run scores."""
     return prof.probability_histogram(_scored(spark, path))
 
 
 def probability_density(spark: SparkSession, path: str) -> DataFrame:
+    """Gaussian kernel density of latest-run scores on 200 points."""
     return prof.probability_density(_scored(spark, path))
 
 
 def approx_buying_customers_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
     wh = _wh(spark, path)
     return kv.approx_buying_customers_monthly(wh.sales(), wh.calendar())
 
@@ -435,16 +491,19 @@ def train_churn_forest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def holdout_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Holdout probabilities and predictions of the forest fitted on the training part."""
     fitted, test = _holdout_model(spark, path)
     return mdl.holdout_predictions(fitted, test)
 
 
 def feature_importance(spark: SparkSession, path: str) -> DataFrame:
+    """The fifteen most important encoded features of that forest."""
     fitted, _ = _holdout_model(spark, path)
     return mdl.feature_importance(spark, fitted)
 
 
 def score_all_customers(spark: SparkSession, path: str) -> DataFrame:
+    """In-sample scores of the forest refitted on all customers."""
     inputs = _model_inputs(spark, path)
     return mdl.score_customers(mdl.fit(inputs), inputs)
 
@@ -473,14 +532,17 @@ def load_star_schema(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_tables_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Writes the star tables as header CSV folders; one row count per table."""
     return loading.export_tables_csv(spark, path, default_target(spark, f"csv/{_slug(path)}"))
 
 
 def publish_finance_mart(spark: SparkSession, path: str) -> DataFrame:
+    """Copies base tables, three views and scores to the mart; a status row per dataset."""
     return views_job.publish_mart(spark, path, default_target(spark, f"mart/{_slug(path)}"))
 
 
 def refresh_kpi_views(spark: SparkSession, path: str) -> DataFrame:
+    """Registers the sixteen views for SQL; a row count per view."""
     return views_job.refresh_kpi_views(spark, path)
 
 
@@ -510,21 +572,25 @@ def streaming_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 
 def variance_to_prior_month(spark: SparkSession, path: str) -> DataFrame:
+    """P&L lines of each month beside the prior month."""
     wh = _wh(spark, path)
     pnl = kv.pnl_monthly(wh.sales(), wh.postings(), wh.calendar(), wh.accounts())
     return trends.variance_to_prior_month(pnl)
 
 
 def score_calibration(spark: SparkSession, path: str) -> DataFrame:
+    """Mean score and observed churn per score bin."""
     return trends.score_calibration(_scored(spark, path))
 
 
 def monthly_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Share of each acquisition cohort still on book, by months since acquisition."""
     wh = _wh(spark, path)
     spine = calops.customer_month_spine(wh.customers(), wh.calendar())
     return trends.monthly_cohort_retention(spine, wh.customers())
 
 
 def customer_band_migration(spark: SparkSession, path: str) -> DataFrame:
+    """Customers moving between lifetime revenue bands year over year."""
     wh = _wh(spark, path)
     return trends.customer_band_migration(_activity(wh), wh.calendar())
