@@ -49,3 +49,15 @@ def test_customer_filter_ignores_account_type_filter_for_opex(spark):
     plain = measures.evaluate(wh, ["total_opex"]).collect()[0][0]
     filtered = measures.evaluate(wh, ["total_opex"], where={"account_type": "Revenue"}).collect()[0][0]
     assert plain == filtered and plain is not None
+
+
+def test_grouping_no_measure_spans_is_refused(spark):
+    import pytest
+
+    wh = Warehouse.open(spark, data_dir("sf0.001"))
+    # OPEX does not reach customer segments and customer counts do not reach
+    # months, so no measure is defined at the (month, segment) grain.
+    with pytest.raises(ValueError):
+        measures.evaluate(wh, ["total_opex", "active_customers"], by=["year_month_key", "segment"])
+    with pytest.raises(ValueError):
+        measures.evaluate(wh, ["no_such_measure"])
