@@ -314,7 +314,12 @@ def evaluate(wh, measures: list[str], by: list[str] = (), where: dict | None = N
     ``by`` lists dimension columns (calendar, customer, product, account or
     cost-center columns); ``where`` maps a dimension column to a value, a list
     of values or a Column condition. With no ``by`` the result is exactly one
-    row. With ``by``, a row is kept when any requested measure is not NULL.
+    row. With ``by``, a row is kept when any requested measure is not NULL;
+    the rows are those of the measures defined at the grain of every
+    grouping column, and measures that reach only some columns are repeated
+    along the others. Raises ``ValueError`` when no requested measure reaches
+    all grouping columns (their rows would be every combination of unrelated
+    dimension values).
     """
     by = list(by)
     unknown = [m for m in measures if m not in MEASURES]
