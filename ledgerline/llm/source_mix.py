@@ -120,7 +120,7 @@ def mix(
     words = F.least("to", (F.col("rank") + 1) * block) - start
     return pieces.join(schedule(targets, block), ["source_no", "rank"], "left").select(
         "slot", "doc_id", "source", "size", "source_size", "target", (start - F.col("from")).alias("first_word"),
-        F.coalesce(words, F.lit(0)).alias("words"), F.struct("source_no", "stretch", "row_no", "_mixed").alias("doc_key"),
+        F.when(F.col("slot").isNotNull(), words).otherwise(0).alias("words"), F.struct("source_no", "stretch", "row_no", "_mixed").alias("doc_key"),
     )
 
 
