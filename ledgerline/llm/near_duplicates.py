@@ -1,16 +1,16 @@
 """Near-duplicate documents by b-bit MinHash.
 
-A document is the set of its runs of five words. For 256 random orders of all
-such runs, the signature keeps a few low bits of the smallest one. Documents
+A document is the set of its runs of five words. For 1024 random orders of all
+such runs, the signature keeps two low bits of the smallest one. Documents
 whose full minima agree in a band of four orders are candidates; the share of
 equal bits, less what chance makes equal, estimates their similarity, and
 close candidates are confirmed on the full sets.
 
 Groups of copies can be large, so no bucket emits its pairs. Equal sets are one
 node. Each bucket first links its members to one leader; in most buckets that
-joins them all. Members that stay apart are then compared with the other
-members by signature: first with their best match in each other component,
-then with all that are left. No link between components is lost.
+joins them all. Members that stay apart then try other leaders, one a bucket
+and round. Only those that are still apart are compared with all members of
+other components, by signature, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -29,9 +29,11 @@ from ledgerline.llm.words import window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-ORDERS, BITS, BAND_ORDERS, BANDS = 256, 4, 4, 32
-#: Estimates may fall this far below the limit: over four standard deviations.
-MARGIN = 0.13
+ORDERS, BITS, BAND_ORDERS, BANDS = 1024, 2, 4, 32
+#: Estimates may fall this far below the limit: 4.5 standard deviations.
+MARGIN = 0.073
+#: Rounds in which members that stay apart try another leader of their bucket.
+LEADER_ROUNDS = 2
 _FACTORS = np.random.default_rng(75).integers(0, 2**31, ORDERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND_MARKS = np.random.default_rng(76).integers(0, 2**63, BANDS, dtype=np.uint64)
 
@@ -47,8 +49,8 @@ def minima(items: np.ndarray) -> np.ndarray:
     """The smallest value of a set in each of the random orders."""
     low = (items >> np.uint64(32)).astype(np.uint32)
     least = np.full(ORDERS, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(low), 2048):
-        np.minimum(least, np.multiply.outer(_FACTORS, low[at : at + 2048]).min(axis=1), out=least)
+    for at in range(0, len(low), 512):
+        np.minimum(least, np.multiply.outer(_FACTORS, low[at : at + 512]).min(axis=1), out=least)
     return least
 
 
@@ -130,15 +132,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         matched.filter("doc_id = node").dropDuplicates(["node", "digest"]).select("node", "n_shingles", "bands", "bits"), "nodes"
     )
 
-    members = nodes.select("node", F.explode("bands").alias("key"))
+    members = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("_last")).filter("leader < _last").drop("_last")
     buckets = saved(members.join(shared, "key"), "buckets")
     involved = buckets.select("node").distinct()
     texts = saved(docs.select(F.col("doc_id").alias("node"), "text").join(involved, "node"), "texts")
 
-    signatures = nodes.join(involved, "node", "left_semi").select("node", "n_shingles", "bits")
-    a = signatures.toDF("a", "n_a", "bits_a")
-    b = signatures.toDF("b", "n_b", "bits_b")
+    signatures = nodes.join(involved, "node", "left_semi").select("node", "n_shingles", "bits", "bands")
+    a = signatures.toDF("a", "n_a", "bits_a", "bands_a")
+    b = signatures.toDF("b", "n_b", "bits_b", "bands_b")
     sizes_fit = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR_PERCENT
     close = sizes_fit & (F.col("estimate") >= SIMILAR_PERCENT / 100 - MARGIN)
 
@@ -146,20 +148,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     likely = led.join(a, "a").join(b, "b").withColumn("estimate", estimated("bits_a", "bits_b")).filter(close)
     links = saved(_confirmed(likely, texts), "confirmed")
 
-    for best_only in (True, False):
-        joined = components(links)
-        placed = buckets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("leader")
-        largest = placed.groupBy("key", "component").count().groupBy("key").agg(
-            F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("n")
-        ).filter("n > 1").drop("n")
-        divided = saved(placed.join(largest, "key").join(signatures, "node"), "divided")
-        apart = divided.filter("component <> main").drop("main").toDF("a", "key", "component_a", "n_a", "bits_a")
-        others = divided.drop("main").toDF("b", "key", "component_b", "n_b", "bits_b")
-        met = apart.join(others, "key").filter("component_a <> component_b").withColumn("estimate", estimated("bits_a", "bits_b")).filter(close)
-        if best_only:
-            pairs = met.groupBy("a", "component_b").agg(F.max_by("b", "estimate").alias("b"))
+    for attempt in range(LEADER_ROUNDS + 1):
+        placed = buckets.join(components(links), "node", "left").select("key", "band", "node", F.coalesce("component", "node").alias("component"))
+        parts = placed.groupBy("key", "component").agg(
+            F.count(F.lit(1)).alias("n"), F.max_by("node", F.xxhash64(F.lit(attempt), "key", "node")).alias("guide")
+        )
+        main = parts.groupBy("key").agg(F.max_by(F.struct("component", "guide"), "n").alias("main"), F.count(F.lit(1)).alias("n"))
+        divided = saved(placed.join(main.filter("n > 1").select("key", "main.component", "main.guide").toDF("key", "main", "guide"), "key"), "divided")
+        apart = divided.filter("component <> main")
+        if attempt < LEADER_ROUNDS:
+            tried = apart.select(F.col("node").alias("a"), F.col("guide").alias("b")).distinct()
+            pairs = tried.join(a, "a").join(b, "b").withColumn("estimate", estimated("bits_a", "bits_b")).filter(close)
         else:
-            pairs = met.select("a", "b").distinct()
+            left = apart.select(F.col("node").alias("a"), "key", "band", F.col("component").alias("component_a")).join(a, "a")
+            others = divided.select(F.col("node").alias("b"), "key", F.col("component").alias("component_b")).join(b, "b")
+            different = F.col("component_a") != F.col("component_b")
+            # Members that share several buckets meet in the first one only.
+            first = F.forall(F.slice(F.arrays_zip("bands_a", "bands_b"), 1, F.col("band")), lambda x: x["bands_a"] != x["bands_b"])
+            met = left.join(others, "key").filter(different).withColumn("estimate", estimated("bits_a", "bits_b"))
+            pairs = met.filter(close & first).select("a", "b").distinct()
         links = saved(links.union(_confirmed(pairs, texts)), "confirmed")
 
     found = components(links.union(copies)).withColumnRenamed("node", "doc_id")
