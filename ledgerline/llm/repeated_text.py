@@ -6,7 +6,8 @@ smallest hash among all short windows inside a full-length one. Equal
 full-length windows choose the same short window, so a full-length window can
 only repeat if its choice does. Where it does, the window is extended to twice
 the length and looked up again, until the full length is reached or nothing
-repeats any more.
+repeats any more. Documents that are copies of an earlier one as a whole need
+no windows.
 
 Removal needs the full length alone: longer repeats are covered by their
 windows.
@@ -58,7 +59,7 @@ def _emitted(of: Callable[[np.ndarray, np.ndarray | None], np.ndarray]) -> Calla
             for row in range(len(batch)):
                 text = batch.column("text")[row].as_py()
                 found = batch.column("found")[row].values if "found" in batch.schema.names else None
-                if text is None or "found" in batch.schema.names and found is None:
+                if text is None or batch.column("copied")[row].as_py() or "found" in batch.schema.names and found is None:
                     continue
                 known = None if found is None else found.to_numpy().view(np.uint64)
                 some = np.unique(of(word_hashes(text.encode("utf-8")), known))
@@ -82,8 +83,13 @@ def remove_repeats(docs: DataFrame, length: int = 20, first: int = 5) -> DataFra
     other's words.
     """
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(_LAST)).alias("id"))
-    texts = rows.repartition("id")
-    widths, found, source = _doubled(first, length), None, rows
+    rows = rows.withColumn("digest", F.md5(F.col("text").cast("binary")))
+    originals = rows.groupBy("digest").agg(F.min("id").alias("_original"))
+    copies = rows.select("id", "digest").join(originals, "digest").filter("id > _original").groupBy("id").agg(F.collect_set("digest").alias("_copied"))
+    # All levels read the same columns, so the texts are shuffled once.
+    copied = F.coalesce(F.array_contains("_copied", F.col("digest")), F.lit(False))
+    texts = rows.repartition("id").join(copies, "id", "left").select("id", "doc_id", "text", copied.alias("copied"))
+    widths, source = _doubled(first, length), texts
 
     for shorter, width in zip([None, *widths], widths):
 
@@ -91,22 +97,24 @@ def remove_repeats(docs: DataFrame, length: int = 20, first: int = 5) -> DataFra
             picks = chosen(words, width, length)
             return picks if known is None else picks[np.isin(chosen(words, shorter, length), known)]
 
-        # All levels read the same columns, so the texts are shuffled once.
         seen = source.mapInArrow(_emitted(sampled), "id long, hash long")
         shared = seen.groupBy("hash").agg(F.min("id").alias("first_id"), F.max("id").alias("_last")).filter("first_id < _last")
         again = seen.join(shared.drop("_last"), "hash")
         if width == length:
             again = again.filter("id > first_id")
         found = again.groupBy("id").agg(F.collect_list("hash").alias("found"))
-        source = texts.join(found, "id", "left").select("id", "doc_id", "text", "found")
+        source = texts.join(found, "id", "left").select("id", "doc_id", "text", "copied", "found")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for row in range(len(batch)):
                 data = (batch.column("text")[row].as_py() or "").encode("utf-8")
-                known = batch.column("found")[row].values
-                words, removed = data.split(), covered(word_hashes(data), known.to_numpy().view(np.uint64) if known is not None else None, length)
+                words, known = data.split(), batch.column("found")[row].values
+                if batch.column("copied")[row].as_py():
+                    removed = np.full(len(words), len(words) >= length)
+                else:
+                    removed = covered(word_hashes(data), known.to_numpy().view(np.uint64) if known is not None else None, length)
                 kept = b" ".join([w for w, gone in zip(words, removed) if not gone]) if removed.any() else b" ".join(words)
                 out.append((batch.column("doc_id")[row].as_py(), len(words), int(removed.sum()), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8")))
             columns = zip(*out) if out else [[]] * 5
