@@ -67,7 +67,7 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     pool = F.least(F.sum("source_size").over(everything) * share, F.sum("cap").over(everything))
     level = (pool - F.coalesce(F.sum("cap").over(earlier), F.lit(0.0))) / F.sum("weight").over(later)
     levelled = capped.withColumn("level", level).withColumn("open", F.col("level") * F.col("weight") <= F.col("cap"))
-    common = F.min_by(F.when(F.col("open"), F.col("level")), F.when(F.col("open"), F.col("cap") / F.col("weight"))).over(everything)
+    common = F.min_by("level", F.when(F.col("open"), F.struct(F.col("cap") / F.col("weight"), "source_no"))).over(everything)
     target = F.least(F.col("cap"), F.coalesce(common * F.col("weight"), F.col("cap")))
     return levelled.select("source", "source_no", "source_size", target.alias("target"))
 
