@@ -204,10 +204,18 @@ def _sales_lines(wh, by, where, dims: set[str]) -> tuple[DataFrame, list[str]]:
     return lines.groupBy(*keys).agg(F.sum("net_revenue").alias("_r"), F.sum("direct_cost").alias("_c")), keys
 
 
-def _sales(wh, by, where, on_calendar: bool, r: str, c: str) -> tuple[DataFrame, list[str]]:
+def _sales(wh, by, where, on_calendar: bool, r: str, c: str, per_customer: bool = False) -> tuple[DataFrame, list[str]]:
+    """Revenue and cost by the requested keys.
+
+    Lines are summed per customer first only where customers matter: for their
+    columns, or (``per_customer``) to share that sum with a risk measure.
+    """
     dims = _needed("sales_all", by, where) | ({"calendar"} if on_calendar else set())
     keys = [k for k in by if DIMENSION_OF[k] in dims]
-    pre, _ = _sales_lines(wh, by, where, dims)
+    if "customer" in dims or per_customer:
+        pre, _ = _sales_lines(wh, by, where, dims)
+    else:
+        pre = _with_dims(wh, wh.sales(), dims, by, where).withColumnsRenamed({"net_revenue": "_r", "direct_cost": "_c"})
     if "customer" in dims:
         pre = _with_dims(wh, pre, {"customer"}, by, where)
     agg = pre.groupBy(*keys).agg(F.sum("_r").cast(TOTAL).alias(r), F.sum("_c").cast(TOTAL).alias(c))
@@ -228,16 +236,20 @@ def _customers(wh, by, where) -> tuple[DataFrame, list[str]]:
     """Distinct customers, active and churned, per requested customer keys.
 
     Counted in two steps (one row per customer and group, then sums), which
-    gives distinct counts without expanding the rows once per count.
+    gives distinct counts without expanding the rows once per count. The active
+    and churned counts have their own condition on ``is_active``, which takes
+    the place of a caller's filter on it.
     """
     keys = [k for k in by if DIMENSION_OF[k] == "customer"]
-    cust = _filter(wh.customers(), _conditions(where, {"customer"})).filter(F.col("customer_id").isNotNull())
-    per = cust.groupBy(*keys, "customer_id").agg(
+    cust = _filter(wh.customers(), _conditions(where, {"customer"}, skip={"is_active"})).filter(F.col("customer_id").isNotNull())
+    asked = _conditions({k: v for k, v in (where or {}).items() if k == "is_active"}, {"customer"})
+    per = cust.withColumn("_asked", asked[0] if asked else F.lit(True)).groupBy(*keys, "customer_id").agg(
+        F.max(F.col("_asked").cast("int")).alias("n"),
         F.max((F.col("is_active") == 1).cast("int")).alias("a"),
         F.max((F.col("is_active") == 0).cast("int")).alias("c"),
     )
     agg = per.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("N_all"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("N_all"),
         F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("N_act"),
         F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("N_churn"),
     )
@@ -274,8 +286,8 @@ def _risk(wh, by, where) -> tuple[DataFrame, list[str]]:
 
 
 _SOURCES = {
-    "sales_cal": lambda wh, by, where: _sales(wh, by, where, True, "R_cal", "C_cal"),
-    "sales_all": lambda wh, by, where: _sales(wh, by, where, False, "R_all", "C_all"),
+    "sales_cal": lambda wh, by, where, **options: _sales(wh, by, where, True, "R_cal", "C_cal", **options),
+    "sales_all": lambda wh, by, where, **options: _sales(wh, by, where, False, "R_all", "C_all", **options),
     "ledger": _ledger,
     "customers": _customers,
     "scores": _scores,
@@ -334,7 +346,8 @@ def evaluate(wh, measures: list[str], by: list[str] = (), where: dict | None = N
     same_sales = {"sales_cal", "sales_all"} <= set(sources) and "calendar" in _needed("sales_all", by, where)
     if same_sales:
         sources.remove("sales_all")
-    frames = {s: _SOURCES[s](wh, by, where) for s in sources}
+    shared = {"per_customer": "risk" in sources}
+    frames = {s: _SOURCES[s](wh, by, where, **(shared if s.startswith("sales") else {})) for s in sources}
     if same_sales:
         cal_sales, keys = frames["sales_cal"]
         frames["sales_cal"] = (cal_sales.withColumns({"R_all": F.col("R_cal"), "C_all": F.col("C_cal")}), keys)

@@ -34,10 +34,9 @@ def publish_mart(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy the seven base tables, three report views and the published churn
     scores (as ``predicted_churn``) to ``target``."""
     wh = Warehouse.open(spark, source)
-    views = kpi_views.all_views(wh)
     datasets = {t: read_raw(spark, source, t) for t in STAR_TABLES}
-    datasets.update({v: views[v] for v in MART_VIEWS})
-    datasets["predicted_churn"] = wh.scores()
+    datasets.update({v: lambda v=v: kpi_views.all_views(wh)[v] for v in MART_VIEWS})
+    datasets["predicted_churn"] = wh.scores
     return publish_finance_mart(spark, datasets, list(STAR_TABLES), target)
 
 

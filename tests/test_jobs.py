@@ -135,3 +135,19 @@ def test_views_over_typed_tables_equal_views_over_extracts(spark, scratch_dir):
     names = ["total_revenue", "operating_profit", "arpu", "revenue_at_risk"]
     assert rows_of_spark(measures.evaluate(raw, names, ["year"])) == rows_of_spark(
         measures.evaluate(typed_wh, names, ["year"]))
+
+
+def test_failed_mart_views_keep_their_earlier_copy(spark, scratch_dir):
+    from ledgerline.sources.loading import publish_finance_mart
+
+    def missing():
+        return spark.read.parquet(f"{scratch_dir}/no-such-table")
+
+    broken = spark.range(3).selectExpr("raise_error('broken view') AS id")
+    good = {"base": spark.range(2), "view": spark.range(3), "scores": spark.range(4)}
+    assert {r["status"] for r in publish_finance_mart(spark, good, ["base"], f"{scratch_dir}/mart").collect()} == {"ok"}
+    again = publish_finance_mart(spark, {"view": broken, "scores": missing, "base": spark.range(9)}, ["base"], f"{scratch_dir}/mart")
+    assert {r["name"]: (r["row_count"], r["status"]) for r in again.collect()} == {
+        "view": (None, "failed"), "scores": (None, "failed"), "base": (9, "ok"),
+    }
+    assert [spark.read.parquet(f"{scratch_dir}/mart/{t}").count() for t in ("view", "scores", "base")] == [3, 4, 9]

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import measures
 from ledgerline.sources.warehouse import Warehouse
+from tests.fixtures import worked_example
 from tests.helpers import assert_same_rows, data_dir, duck
 
 SALES = """s AS (SELECT date_key, customer_id, product_id, CAST(net_revenue AS DECIMAL(18,2)) AS r,
@@ -61,3 +62,17 @@ def test_grouping_no_measure_spans_is_refused(spark):
         measures.evaluate(wh, ["total_opex", "active_customers"], by=["year_month_key", "segment"])
     with pytest.raises(ValueError):
         measures.evaluate(wh, ["no_such_measure"])
+
+
+def test_an_own_condition_replaces_a_filter_on_activity(spark):
+    wh = worked_example(spark)
+    everyone = measures.evaluate(wh, ["active_customers", "churned_customers"]).first()
+    filtered = measures.evaluate(wh, ["active_customers", "churned_customers"], where={"is_active": 1}).first()
+    assert filtered == everyone and everyone.churned_customers == 1
+
+
+def test_sales_are_grouped_by_customer_only_when_asked(spark):
+    wh = worked_example(spark)
+    for name, by in (("total_revenue", ["year_month_key"]), ("product_revenue", ["product_id"])):
+        plan = measures.measure(wh, name, by)._jdf.queryExecution().optimizedPlan().toString()
+        assert "customer_id" not in "".join(line for line in plan.splitlines() if "Aggregate" in line)
