@@ -9,7 +9,6 @@ the caller acts on it.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from ledgerline.operators import trends
 from ledgerline.operators import scores as sc
 from ledgerline.plans import churn_job, ledger_job, views_job
 from ledgerline.sources import loading
-from ledgerline.sources.storage import default_target, ensure_checkpoint_dir
+from ledgerline.sources.storage import default_target, ensure_checkpoint_dir, extract_version, source_name
 from ledgerline.sources.warehouse import TABLES, Warehouse
 from ledgerline.streaming import daily_revenue, ingest
 
@@ -213,7 +212,7 @@ def ledger_reconciliation(spark: SparkSession, path: str) -> DataFrame:
 
 def derive_general_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Writes the ledger under the session's warehouse folder and returns it."""
-    return ledger_job.derive_general_ledger(spark, path, default_target(spark, "general_ledger"))
+    return ledger_job.derive_general_ledger(spark, path, default_target(spark, f"general_ledger/{source_name(path)}"))
 
 
 # Measures ------------------------------------------------------------------------
@@ -512,7 +511,7 @@ def train_and_publish_churn_scores(spark: SparkSession, path: str) -> DataFrame:
     """Runs the churn job with today's date as run date and returns the
     published predictions."""
     run = churn_job.train_and_publish(
-        spark, path, default_target(spark, "churn"), dt.date.today().isoformat()
+        spark, path, default_target(spark, f"churn/{source_name(path)}"), dt.date.today().isoformat()
     )
     return run.predictions
 
@@ -520,25 +519,20 @@ def train_and_publish_churn_scores(spark: SparkSession, path: str) -> DataFrame:
 # Load, export and publish -----------------------------------------------------------------
 
 
-def _slug(path: str) -> str:
-    """A folder name that identifies a source folder."""
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", path.strip("/"))
-
-
 def load_star_schema(spark: SparkSession, path: str) -> DataFrame:
     """Checks the star tables and, when clean, writes their typed form under
     the session's warehouse folder."""
-    return loading.load_star_schema(spark, path, default_target(spark, f"typed/{_slug(path)}"))
+    return loading.load_star_schema(spark, path, default_target(spark, f"typed/{source_name(path)}"))
 
 
 def export_tables_csv(spark: SparkSession, path: str) -> DataFrame:
     """Writes the star tables as header CSV folders; one row count per table."""
-    return loading.export_tables_csv(spark, path, default_target(spark, f"csv/{_slug(path)}"))
+    return loading.export_tables_csv(spark, path, default_target(spark, f"csv/{source_name(path)}"))
 
 
 def publish_finance_mart(spark: SparkSession, path: str) -> DataFrame:
     """Copies base tables, three views and scores to the mart; a status row per dataset."""
-    return views_job.publish_mart(spark, path, default_target(spark, f"mart/{_slug(path)}"))
+    return views_job.publish_mart(spark, path, default_target(spark, f"mart/{source_name(path)}"))
 
 
 def refresh_kpi_views(spark: SparkSession, path: str) -> DataFrame:
@@ -549,18 +543,25 @@ def refresh_kpi_views(spark: SparkSession, path: str) -> DataFrame:
 # Streams ------------------------------------------------------------------------------------
 
 
+def _stream_target(spark: SparkSession, name: str, path: str) -> str:
+    """A target and checkpoint of its own for each version of an extract: a
+    stream skips files that it has seen, also when their content is replaced."""
+    version = extract_version(spark, f"{path.rstrip('/')}/fact_transactions.parquet")
+    return default_target(spark, f"{name}/{source_name(path)}/{version}")
+
+
 def stream_transaction_ingest(spark: SparkSession, path: str) -> DataFrame:
     """Streams the sales lines of ``path`` into a clean table (resuming from
-    its checkpoint when run again) and returns the table."""
-    target = default_target(spark, f"transactions_clean/{_slug(path)}")
+    its checkpoint when run again), compacts it and returns it."""
+    target = _stream_target(spark, "transactions_clean", path)
     ingest.start_ingest(spark, path, target, file_pattern="fact_transactions.parquet").awaitTermination()
-    return ingest.ingested_table(spark, target)
+    return ingest.compacted_table(spark, target)
 
 
 def streaming_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     """Streams the sales lines of ``path`` into the daily revenue table and
     returns it."""
-    target = default_target(spark, f"daily_revenue/{_slug(path)}")
+    target = _stream_target(spark, "daily_revenue", path)
     cal = _wh(spark, path).calendar()
     daily_revenue.start_daily_revenue(
         spark, path, cal, target, file_pattern="fact_transactions.parquet"

@@ -7,15 +7,41 @@ under a ``ledgerline`` folder. Every write replaces the previous copy.
 
 from __future__ import annotations
 
+import hashlib
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def default_target(spark: SparkSession, name: str) -> str:
-    """``<warehouse dir>/ledgerline/<name>``."""
+    """``<warehouse dir>/ledgerline/<name>``.
+
+    On a cluster, raises ``ValueError`` while the warehouse is still Spark's
+    default, a folder on the driver's own disk that executors cannot share.
+    """
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unset = root.removeprefix("file:").replace("//", "/") == os.path.join(os.getcwd(), "spark-warehouse")
+    if unset and not re.match(r"local($|\[)", spark.sparkContext.master):
+        raise ValueError("set spark.sql.warehouse.dir to a folder that the driver and all executors share")
     return f"{root}/ledgerline/{name}"
 
 
+def source_name(path: str) -> str:
+    """A folder name that stands for one source folder and no other."""
+    readable = re.sub(r"[^A-Za-z0-9._-]+", "_", path.strip("/"))[-80:]
+    return f"{readable}-{hashlib.sha256(path.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def extract_version(spark: SparkSession, path: str) -> str:
+    """A name for the present content of a file or folder, from the names,
+    sizes and modification times of its files. Replacing the extract changes it."""
+    files = spark.read.format("binaryFile").load(path)
+    seen = F.xxhash64("path", "length", "modificationTime")
+    return f"{files.agg(F.coalesce(F.bit_xor(seen), F.lit(0))).first()[0] & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace ``path`` with ``df`` as Parquet (optionally in ``partition_by``
     folders) and return the rows written.

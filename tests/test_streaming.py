@@ -1,11 +1,14 @@
 """Streams survive restarts: the final tables equal the batch answers."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
+from ledgerline import catalog
 from ledgerline.operators import kpi_views
 from ledgerline.sources.loading import read_raw
+from ledgerline.sources.storage import source_name
 from ledgerline.sources.warehouse import Warehouse
 from ledgerline.streaming import daily_revenue, ingest
 from tests.helpers import data_dir, rows_of_spark
@@ -61,3 +64,23 @@ def test_late_lines_update_closed_days(spark, scratch_dir):
     daily_revenue.start_daily_revenue(spark, src, wh.calendar(), target).awaitTermination()
     final = daily_revenue.published_daily_revenue(spark, target)
     assert rows_of_spark(final) == rows_of_spark(kpi_views.revenue_daily(wh.sales(), wh.calendar()))
+
+
+def test_a_replaced_extract_gives_its_own_rows(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "extracts")
+    os.makedirs(folder)
+    for source in ("sf0.001", "odd"):
+        for table in ("fact_transactions", "dim_time"):
+            shutil.copy(os.path.join(data_dir(source), f"{table}.parquet"), folder)
+        spark.catalog.refreshByPath(folder)
+        wh = Warehouse.open(spark, folder)
+        want = rows_of_spark(ingest.latest_versions(read_raw(spark, folder, "fact_transactions")))
+        for _ in range(2):
+            assert rows_of_spark(catalog.stream_transaction_ingest(spark, folder)) == want
+        assert rows_of_spark(catalog.streaming_daily_revenue(spark, folder)) == rows_of_spark(
+            kpi_views.revenue_daily(wh.sales(), wh.calendar()))
+
+
+def test_folders_of_different_sources_never_meet():
+    assert source_name("/data/a/b") != source_name("/data/a_b")
+    assert source_name("/data/a/b/") == source_name("/data/a/b")
