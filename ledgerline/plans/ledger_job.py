@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators.ledger import OPEX_RATIO, ledger_blocks, number_postings
+from ledgerline.operators.ledger import OPEX_RATIO, daily_totals, ledger_blocks, number_postings
 from ledgerline.sources.storage import ensure_checkpoint_dir, write_parquet
 from ledgerline.sources.warehouse import Warehouse
 
@@ -13,14 +13,13 @@ def derive_general_ledger(spark: SparkSession, source: str, target: str, ratio:
     """Write the derived ledger to ``target`` (replacing it) and return the
     written table.
 
-    The unnumbered postings are checkpointed (to the session's checkpoint
-    folder) before numbering, which reads them twice; the sales are scanned
-    once and a lost executor recomputes only from the checkpoint.
+    The sales are scanned once, into totals per day and account that are
+    checkpointed (to the session's checkpoint folder); every posting derives
+    from those, so a lost executor recomputes only from the checkpoint.
     """
     ensure_checkpoint_dir(spark)
     wh = Warehouse.open(spark, source)
-    blocks = ledger_blocks(
-        wh.sales(), wh.products(), wh.calendar(), wh.weights(), wh.cost_centers(), ratio
-    ).checkpoint()
+    totals = daily_totals(wh.sales(), wh.products()).checkpoint()
+    blocks = ledger_blocks(totals, wh.calendar(), wh.weights(), wh.cost_centers(), ratio)
     write_parquet(number_postings(blocks), target)
     return spark.read.parquet(target)

@@ -151,3 +151,13 @@ def test_failed_mart_views_keep_their_earlier_copy(spark, scratch_dir):
         "view": (None, "failed"), "scores": (None, "failed"), "base": (9, "ok"),
     }
     assert [spark.read.parquet(f"{scratch_dir}/mart/{t}").count() for t in ("view", "scores", "base")] == [3, 4, 9]
+
+
+def test_half_cent_shares_round_up(spark):
+    from ledgerline.operators.ledger import allocate_accrual
+
+    accrual = spark.sql("SELECT 2024 AS year, 1 AS month, 20240131 AS date_key, CAST(-0.35 AS DECIMAL(38,2)) AS total_opex")
+    weights = spark.createDataFrame([(1, 0.10), (2, 0.90)], "cost_center_id int, weight double")
+    centers = spark.createDataFrame([(1, "IT")], "cost_center_id int, department string")
+    got = {r.cost_center_id: (r.account_id, str(r.amount)) for r in allocate_accrual(accrual, weights, centers).collect()}
+    assert got == {1: (6200, "-0.04"), 2: (6300, "-0.31")}
