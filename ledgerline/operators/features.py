@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import _sql
@@ -27,6 +27,11 @@ SEED = 42
 
 def churn_activity_features(customers: DataFrame, activity: DataFrame) -> DataFrame:
     """Six activity features for every customer; 0 without sales."""
+    return _with_activity(customers.select("customer_id"), activity)
+
+
+def _with_activity(customers: DataFrame, activity: DataFrame) -> DataFrame:
+    """The given customer columns followed by the six activity features."""
     # Activity rows are one per customer and month, so counting rows counts
     # distinct months without a distinct aggregation.
     per = activity.groupBy("customer_id").agg(
@@ -43,8 +48,8 @@ def churn_activity_features(customers: DataFrame, activity: DataFrame) -> DataFr
         "avg_monthly_revenue": F.lit(0.0), "max_monthly_revenue": F.lit(0.0),
         "total_transactions": F.lit(0).cast("long"), "avg_tx_per_month": F.lit(0.0),
     }
-    return customers.select("customer_id").join(per, "customer_id", "left").select(
-        "customer_id", *[F.coalesce(F.col(c), zero[c]).alias(c) for c in ACTIVITY_FEATURES]
+    return customers.join(per, "customer_id", "left").select(
+        *customers.columns, *[F.coalesce(F.col(c), zero[c]).alias(c) for c in ACTIVITY_FEATURES]
     )
 
 
@@ -60,46 +65,43 @@ def customer_tenure(customers: DataFrame) -> DataFrame:
     churned customers' tenure stops at churn: the label leaks into this
     feature by construction.
     """
+    return customers.select("customer_id", _tenure_days(customers).alias("tenure_days"))
+
+
+def _tenure_days(customers: DataFrame) -> Column:
     end = F.coalesce(F.col("churn_date"), dataset_end(customers))
-    return customers.select("customer_id", F.datediff(end, "acquisition_date").cast("int").alias("tenure_days"))
+    return F.datediff(end, "acquisition_date").cast("int")
 
 
 def churn_label(customers: DataFrame) -> DataFrame:
     """1 when the stored ``is_active`` is 0, else 0."""
-    return customers.select(
-        "customer_id", F.when(F.col("is_active") == 0, F.lit(1)).otherwise(F.lit(0)).alias("churn_label")
-    )
+    return customers.select("customer_id", _churned().alias("churn_label"))
+
+
+def _churned() -> Column:
+    return F.when(F.col("is_active") == 0, F.lit(1)).otherwise(F.lit(0))
 
 
 def model_inputs(customers: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per customer: label, numeric features and categories."""
-    return (
-        customers.select("customer_id", F.col("risk_score").cast("double").alias("risk_score"), *CATEGORICAL_FEATURES)
-        .join(churn_activity_features(customers, activity), "customer_id")
-        .join(customer_tenure(customers), "customer_id")
-        .join(churn_label(customers), "customer_id")
+    rows = customers.select(
+        "customer_id", F.col("risk_score").cast("double").alias("risk_score"), *CATEGORICAL_FEATURES,
+        _tenure_days(customers).alias("tenure_days"), _churned().alias("churn_label"),
     )
+    return _with_activity(rows, activity)
 
 
-def _one_hot(customers: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Indicator array per customer over the sorted non-NULL values of ``column``.
+def _one_hot(customers: DataFrame, column: str) -> Column:
+    """Indicators of a row's ``column`` over its sorted non-NULL values.
 
-    The value list stays in Spark: each value gets its position among the
-    sorted distinct values (a window over the distinct values of one
-    category, which is as small as the category), and each row builds its
-    array from that position and the scalar count of values: zeros before it,
-    a one at it and zeros after it.
+    The value list, as small as the category, is a scalar subquery, so no row
+    is shuffled by its category.
     """
-    values = customers.select(column).filter(F.col(column).isNotNull()).distinct()
-    k = values.agg(F.count(F.lit(1))).scalar()
-    positions = values.select(column, (F.rank().over(Window.orderBy(column)) - 1).alias("_pos"))
-    zero = F.lit(0.0)
-    pos = F.col("_pos")
-    arr = F.when(pos.isNull(), F.array_repeat(zero, k.cast("int"))).otherwise(
-        F.concat(F.array_repeat(zero, pos.cast("int")), F.array(F.lit(1.0)),
-                 F.array_repeat(zero, (k - pos - 1).cast("int")))
+    values = customers.agg(F.array_sort(F.collect_set(column))).scalar()
+    size, position, zero = F.size(values), F.array_position(values, F.col(column)).cast("int"), F.lit(0.0)
+    return F.when(F.col(column).isNull(), F.array_repeat(zero, size)).otherwise(
+        F.concat(F.array_repeat(zero, position - 1), F.array(F.lit(1.0)), F.array_repeat(zero, size - position))
     )
-    return rows.join(positions, column, "left").select("customer_id", arr.alias(f"{column}_hot"))
 
 
 def feature_encoding(customers: DataFrame, activity: DataFrame) -> DataFrame:
@@ -108,11 +110,8 @@ def feature_encoding(customers: DataFrame, activity: DataFrame) -> DataFrame:
     non-NULL segment value and per sorted non-NULL region value."""
     inputs = model_inputs(customers, activity)
     numeric = F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES])
-    out = inputs.select("customer_id", numeric.alias("_num"))
-    # Indicators depend on the customer table alone, so sales are read once.
-    for c in CATEGORICAL_FEATURES:
-        out = out.join(_one_hot(customers, customers, c), "customer_id")
-    return out.select("customer_id", F.concat("_num", *[f"{c}_hot" for c in CATEGORICAL_FEATURES]).alias("features"))
+    indicators = [_one_hot(customers, c) for c in CATEGORICAL_FEATURES]
+    return inputs.select("customer_id", F.concat(numeric, *indicators).alias("features"))
 
 
 def split_counts(n0: Column, n1: Column, fraction: float) -> tuple[Column, Column]:

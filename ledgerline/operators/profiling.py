@@ -43,16 +43,41 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _binned(long: DataFrame, group: list[str], bins: int) -> DataFrame:
-    """Equal-width bins of ``v`` per group: left-closed, the last bin closed;
-    a constant group is widened by 0.5 on each side. Empty bins are kept."""
-    ranges = long.groupBy(*group).agg(F.min("v").alias("lo0"), F.max("v").alias("hi0"))
+def _with_width(ranges: DataFrame, bins: int) -> DataFrame:
+    """Bin width ``w`` of the observed range ``lo0`` to ``hi0``, a constant one
+    widened by 0.5 on each side."""
     same = F.col("lo0") == F.col("hi0")
-    ranges = ranges.select(
-        *group,
-        F.when(same, F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(same, F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-    ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
+    return ranges.filter(F.col("lo0").isNotNull()).withColumns({
+        "lo": F.when(same, F.col("lo0") - 0.5).otherwise(F.col("lo0")),
+        "hi": F.when(same, F.col("hi0") + 0.5).otherwise(F.col("hi0")),
+    }).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
+
+
+def _binned(values: DataFrame, columns: list[str], bins: int) -> DataFrame:
+    """Equal-width bins per column (named in ``feature``): left-closed, the last
+    bin closed. Empty bins are kept and NULLs ignored.
+
+    The observed ranges reach the rows as scalar subqueries, so rows meet no
+    join; only the counts per bin do.
+    """
+    observed = values.agg(
+        *[f(F.col(c).cast("double")).alias(f"{c}_{end}") for c in columns for end, f in (("lo", F.min), ("hi", F.max))]
+    )
+
+    def stacked(frame: DataFrame, fields) -> DataFrame:
+        return frame.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), *fields(c)) for c in columns])))
+
+    ranges = _with_width(
+        stacked(observed, lambda c: [F.col(f"{c}_lo").alias("lo0"), F.col(f"{c}_hi").alias("hi0")]), bins
+    )
+    ends = {f"{c}_{end}": observed.select(f"{c}_{end}").scalar() for c in columns for end in ("lo", "hi")}
+    rows = _with_width(
+        stacked(
+            values.select(*columns).withColumns(ends),
+            lambda c: [F.col(c).cast("double").alias("v"), F.col(f"{c}_lo").alias("lo0"), F.col(f"{c}_hi").alias("hi0")],
+        ).filter(F.col("v").isNotNull()),
+        bins,
+    )
     # The bin from the width, then moved by one where floating point puts a
     # value on the wrong side of the edges that are reported for its bin.
     guess = F.least(F.greatest(F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int") + 1, F.lit(1)), F.lit(bins))
@@ -63,10 +88,10 @@ def _binned(long: DataFrame, group: list[str], bins: int) -> DataFrame:
         .when((F.col("v") >= upper) & (guess < bins), guess + 1)
         .otherwise(guess)
     )
-    counts = long.join(ranges, group).groupBy(*group, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    grid = ranges.select(*group, "lo", "hi", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return grid.join(counts, [*group, "bin"], "left").select(
-        *group, "bin",
+    counts = rows.groupBy("feature", b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    grid = ranges.select("feature", "lo", "hi", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return grid.join(counts, ["feature", "bin"], "left").select(
+        "feature", "bin",
         (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
         F.when(F.col("bin") == bins, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
@@ -76,16 +101,12 @@ def _binned(long: DataFrame, group: list[str], bins: int) -> DataFrame:
 def feature_histograms(customers: DataFrame, activity: DataFrame, bins: int = 10,
                        columns: list[str] = HISTOGRAM_FEATURES) -> DataFrame:
     """Equal-width bins per model feature over all customers, NULLs ignored."""
-    inputs = features.model_inputs(customers, activity)
-    stacked = ", ".join(f"'{c}', CAST({c} AS DOUBLE)" for c in columns)
-    long = inputs.selectExpr(f"stack({len(columns)}, {stacked}) AS (feature, v)").filter(F.col("v").isNotNull())
-    return _binned(long, ["feature"], bins)
+    return _binned(features.model_inputs(customers, activity), columns, bins)
 
 
 def probability_histogram(scored: DataFrame, bins: int = 40) -> DataFrame:
     """Equal-width bins over the observed range of scored customers' ``p``."""
-    long = scored.select(F.lit(1).alias("_g"), F.col("p").cast("double").alias("v"))
-    return _binned(long, ["_g"], bins).drop("_g")
+    return _binned(scored, ["p"], bins).drop("feature")
 
 
 def probability_density(scored: DataFrame, points: int = 200) -> DataFrame:

@@ -58,3 +58,20 @@ def test_feature_encoding_scans_sales_once(spark):
 def test_pricing_splits_hot_customers(spark):
     plan = _plan(catalog.driver_based_pricing(spark, data_dir("sf0.001")))
     assert "LeftSemi" in plan and "LeftAnti" in plan and "Union" in plan
+
+
+def test_growing_rows_join_on_customers_only(spark):
+    """With customers too large to broadcast, no row is shuffled by a category,
+    a feature name or a constant."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2000")
+    try:
+        for name in ("feature_encoding", "feature_histograms", "probability_histogram"):
+            plan = _plan(getattr(catalog, name)(spark, data_dir("sf0.001")))
+            assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+            joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+            assert not any("[segment#" in line or "[region#" in line or "[feature#" in line.replace("bin#", "") and
+                           "bin#" not in line for line in joins), name
+    finally:
+        spark.conf.set(key, before)
