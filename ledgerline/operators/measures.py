@@ -24,7 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.arith import blank_minus, blank_plus, ratio
@@ -54,6 +54,7 @@ REACH = {
     "customers": {"customer"},
     "scores": {"customer"},
     "risk": {"calendar", "customer", "product"},
+    "rank": {"calendar", "customer", "product"},
 }
 
 # Base aggregates and their source.
@@ -64,6 +65,7 @@ BASE = {
     "N_all": "customers", "N_act": "customers", "N_churn": "customers",
     "P_avg": "scores", "H": "scores",
     "RaR": "risk", "CWR": "risk",
+    "Rank": "rank",
 }
 
 
@@ -131,7 +133,8 @@ MEASURES = {
            lambda b: _gm(b, "R_all", "C_all").cast(TOTAL)),
         _m("product_gm_pct", "Product GM %", "Product", ["R_all", "C_all"],
            lambda b: ratio(_gm(b, "R_all", "C_all"), b["R_all"])),
-        _m("avg_churn_probability", "Avg Churn Probability", "Churn", ["P_avg"], lambda b: b["P_avg"]),
+        _m("product_rank_by_revenue", "Product Rank by Revenue", "Product", ["Rank"], lambda b: b["Rank"]),
+        _m("avg_churn_probability","Avg Churn Probability", "Churn", ["P_avg"], lambda b: b["P_avg"]),
         _m("high_risk_customers", "High-Risk Customers", "Churn", ["H"], _high_risk),
         _m("revenue_at_risk", "Revenue at Risk", "Churn", ["RaR"], lambda b: b["RaR"]),
         _m("avg_revenue_per_high_risk_customer", "Avg Revenue Per High-Risk Customer", "Churn",
@@ -285,6 +288,26 @@ def _risk(wh, by, where) -> tuple[DataFrame, list[str]]:
     return agg, keys
 
 
+def _rank(wh, by, where) -> tuple[DataFrame, list[str]]:
+    """Rank of each product name among all names, within the other grouping
+    columns. A filter on the name picks rows after ranking."""
+    if "product_name" not in by:
+        raise ValueError("product_rank_by_revenue needs product_name among the grouping columns")
+    named = _conditions({k: v for k, v in (where or {}).items() if k == "product_name"}, {"product"})
+    others = {k: v for k, v in (where or {}).items() if k != "product_name"}
+    revenue, keys = _sales(wh, by, others, False, "_revenue", "_cost")
+    group_keys = [k for k in keys if k != "product_name"]
+    if not group_keys:
+        return _filter(product_rank_by_revenue(wh, others).withColumnRenamed("value", "Rank"), named), keys
+    revenue = revenue.withColumn("_revenue", F.coalesce("_revenue", F.lit(0).cast(TOTAL)))
+    group = Window.partitionBy(*group_keys)
+    # Names that sold nothing in a group count as 0 there: above a negative revenue.
+    names = wh.products().agg(F.count_distinct(F.struct("product_name"))).scalar()
+    unsold = F.when(F.col("_revenue") < 0, names - F.count(F.lit(1)).over(group)).otherwise(0)
+    rank = (F.rank().over(group.orderBy(F.desc("_revenue"))) + unsold).cast("int")
+    return _filter(revenue.select(*keys, rank.alias("Rank")), named), keys
+
+
 _SOURCES = {
     "sales_cal": lambda wh, by, where, **options: _sales(wh, by, where, True, "R_cal", "C_cal", **options),
     "sales_all": lambda wh, by, where, **options: _sales(wh, by, where, False, "R_all", "C_all", **options),
@@ -292,6 +315,7 @@ _SOURCES = {
     "customers": _customers,
     "scores": _scores,
     "risk": _risk,
+    "rank": _rank,
 }
 
 
@@ -320,7 +344,14 @@ def _left(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
     return x.join(y, cond, "left").select("x.*", *[F.col(f"y.{c}") for c in b.columns if c not in keys])
 
 
-def evaluate(wh, measures: list[str], by: list[str] = (), where: dict | None = None) -> DataFrame:
+def _without_match(a: DataFrame, keys: list[str], b: DataFrame) -> DataFrame:
+    """The rows of ``a`` whose ``keys`` no row of ``b`` has (NULLs match)."""
+    x, y = a.alias("x"), b.select(*keys).distinct().alias("y")
+    cond = reduce(lambda p, q: p & q, [F.col(f"x.{k}").eqNullSafe(F.col(f"y.{k}")) for k in keys])
+    return x.join(y, cond, "left_anti")
+
+
+def evaluate(wh, measures: list[str],by: list[str] = (), where: dict | None = None) -> DataFrame:
     """Evaluate named measures side by side.
 
     ``by`` lists dimension columns (calendar, customer, product, account or
@@ -329,7 +360,8 @@ def evaluate(wh, measures: list[str], by: list[str] = (), where: dict | None = N
     row. With ``by``, a row is kept when any requested measure is not NULL;
     the rows are those of the measures defined at the grain of every
     grouping column, and measures that reach only some columns are repeated
-    along the others. Raises ``ValueError`` when no requested measure reaches
+    along the others. OPEX that meets no such row (a year without sales) keeps
+    a row of its own, the other columns NULL. Raises ``ValueError`` when no requested measure reaches
     all grouping columns (their rows would be every combination of unrelated
     dimension values).
     """
@@ -357,10 +389,12 @@ def evaluate(wh, measures: list[str], by: list[str] = (), where: dict | None = N
     if not by:
         result = reduce(_attach, [frames[s][0] for s in sources])
     else:
-        result = reduce(lambda a, b: _outer(a, b, by), [frames[s][0] for s in full])
+        rows = result = reduce(lambda a, b: _outer(a, b, by), [frames[s][0] for s in full])
         for s in sources:
             if s not in full:
                 result = _left(result, frames[s][0], frames[s][1])
+        if "ledger" in sources and "ledger" not in full and frames["ledger"][1]:
+            result = result.unionByName(_without_match(*frames["ledger"], rows), allowMissingColumns=True)
     bases = {b: F.col(b) for s in sources for b in frames[s][0].columns if b in BASE}
     out = result.select(*by, *[MEASURES[m].formula(bases).alias(m) for m in measures])
     if by:

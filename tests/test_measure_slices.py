@@ -76,3 +76,30 @@ def test_sales_are_grouped_by_customer_only_when_asked(spark):
     for name, by in (("total_revenue", ["year_month_key"]), ("product_revenue", ["product_id"])):
         plan = measures.measure(wh, name, by)._jdf.queryExecution().optimizedPlan().toString()
         assert "customer_id" not in "".join(line for line in plan.splitlines() if "Aggregate" in line)
+
+
+def test_opex_of_a_year_without_sales_keeps_its_row(spark):
+    wh = Warehouse.open(spark, data_dir("sf0.001"))
+    yearly = {r.year: r.value for r in measures.measure(wh, "total_opex", ["year"]).collect()}
+    last = max(yearly)
+    wh.frames["fact_transactions"] = wh.raw("fact_transactions").filter(F.col("date_key") < last * 10000)
+    rows = measures.evaluate(wh, ["operating_profit", "total_opex"], by=["year", "segment"]).collect()
+    assert [(r.segment, r.total_opex, r.operating_profit) for r in rows if r.year == last] == [
+        (None, yearly[last], -yearly[last])]
+
+
+def test_product_rank_beside_other_measures(spark):
+    wh = Warehouse.open(spark, data_dir("sf0.001"))
+    names = ["product_revenue", "product_rank_by_revenue"]
+    alone = {r.product_name: r.value for r in measures.product_rank_by_revenue(wh).collect()}
+    rows = measures.evaluate(wh, names, by=["product_name"]).collect()
+    assert {r.product_name: r.product_rank_by_revenue for r in rows} == alone
+    rows = measures.evaluate(wh, names, by=["year", "product_name"]).collect()
+    sold = {(r.year, r.product_name): r.product_revenue for r in rows}
+    for r in rows:
+        # Names that sold nothing in the year count as 0.
+        higher = [n for n in alone if sold.get((r.year, n), 0) > r.product_revenue]
+        assert r.product_rank_by_revenue == 1 + len(higher)
+    first = min(alone, key=lambda n: -alone[n])
+    picked = measures.evaluate(wh, names, by=["product_name"], where={"product_name": first}).collect()
+    assert [(r.product_name, r.product_rank_by_revenue) for r in picked] == [(first, alone[first])]
