@@ -16,7 +16,7 @@ that. Growing tables (customers, sales, postings, scores) are never hinted.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,3 +122,9 @@ class Warehouse:
     def scores(self) -> DataFrame:
         """Published churn scores of all runs."""
         return self.raw("churn_scores")
+
+    def with_scores(self, predictions: DataFrame) -> "Warehouse":
+        """The same tables with other churn scores, such as the predictions that
+        the churn job published, for measures and reports on them."""
+        scores = predictions.select("customer_id", "run_date", "churn_probability")
+        return replace(self, frames={**self.frames, "churn_scores": scores})

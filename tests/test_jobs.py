@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import ledger_job, views_job
@@ -39,10 +40,30 @@ def test_clean_tables_are_published_and_rerun_replaces(spark, scratch_dir):
     for _ in range(2):
         report = loading.load_star_schema(spark, src, target).collect()
         assert all(r.published for r in report)
-    tx = spark.read.parquet(os.path.join(target, "fact_transactions"))
+    current = loading.published_folder(spark, target)
+    tx = spark.read.parquet(os.path.join(current, "fact_transactions"))
     assert tx.count() == {r.table_name: r.row_count for r in report}["fact_transactions"]
     assert dict(tx.dtypes)["net_revenue"] == "decimal(18,2)"
-    assert dict(spark.read.parquet(os.path.join(target, "fact_financials")).dtypes)["date_key"] == "int"
+    assert dict(spark.read.parquet(os.path.join(current, "fact_financials")).dtypes)["date_key"] == "int"
+
+
+def test_a_load_that_stops_midway_leaves_the_earlier_tables(spark, scratch_dir, monkeypatch):
+    src, target = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "typed")
+    _clean_copy(spark, data_dir("sf0.001"), src)
+    loading.load_star_schema(spark, src, target)
+    before = loading.published_folder(spark, target)
+    write = loading.write_parquet
+
+    def stops(df, path, *partition_by):
+        if path.endswith("dim_account"):
+            raise OSError("storage went away")
+        return write(df, path, *partition_by)
+
+    monkeypatch.setattr(loading, "write_parquet", stops)
+    with pytest.raises(OSError):
+        loading.load_star_schema(spark, src, target)
+    assert loading.published_folder(spark, target) == before
+    assert sorted(os.listdir(before)) == sorted(STAR_TABLES)
 
 
 def test_csv_export_round_trips_every_row(spark, scratch_dir):
@@ -98,8 +119,10 @@ def test_csv_source_loads_like_parquet(spark, scratch_dir):
     from_csv = loading.load_star_schema(spark, csv_folder, os.path.join(scratch_dir, "typed_c"), "csv").collect()
     assert sorted(from_csv) == sorted(from_parquet) and all(r.published for r in from_csv)
     for t in STAR_TABLES:
-        a = spark.read.parquet(os.path.join(scratch_dir, "typed_p", t))
-        b = spark.read.parquet(os.path.join(scratch_dir, "typed_c", t))
+        a, b = (
+            spark.read.parquet(os.path.join(loading.published_folder(spark, os.path.join(scratch_dir, d)), t))
+            for d in ("typed_p", "typed_c")
+        )
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -109,8 +132,9 @@ def test_partitioned_facts_prune_months(spark, scratch_dir):
     plain, parts = os.path.join(scratch_dir, "plain"), os.path.join(scratch_dir, "parts")
     loading.load_star_schema(spark, src, plain)
     loading.load_star_schema(spark, src, parts, partition_facts=True)
-    a = spark.read.parquet(os.path.join(plain, "fact_transactions"))
-    b = spark.read.parquet(os.path.join(parts, "fact_transactions"))
+    a, b = (
+        spark.read.parquet(os.path.join(loading.published_folder(spark, d), "fact_transactions")) for d in (plain, parts)
+    )
     assert b.drop("year_month_key").exceptAll(a).count() == 0 and a.count() == b.count()
     month = b.filter(F.col("year_month_key") == 202301)
     plan = month._jdf.queryExecution().executedPlan().toString()
@@ -125,8 +149,8 @@ def test_views_over_typed_tables_equal_views_over_extracts(spark, scratch_dir):
 
     src = os.path.join(scratch_dir, "clean")
     _clean_copy(spark, data_dir("sf0.001"), src)
-    typed_folder = os.path.join(scratch_dir, "typed")
-    loading.load_star_schema(spark, src, typed_folder)
+    loading.load_star_schema(spark, src, os.path.join(scratch_dir, "typed"))
+    typed_folder = loading.published_folder(spark, os.path.join(scratch_dir, "typed"))
     for t in ("opex_weights", "pricing_factors", "churn_scores"):
         loading.read_raw(spark, src, t).write.mode("overwrite").parquet(os.path.join(typed_folder, t))
     raw, typed_wh = Warehouse.open(spark, src), Warehouse.open(spark, typed_folder, layout="folders")

@@ -88,6 +88,17 @@ def test_opex_of_a_year_without_sales_keeps_its_row(spark):
         (None, yearly[last], -yearly[last])]
 
 
+def test_measures_read_published_predictions(spark):
+    from ledgerline.plans.churn_job import band_scores
+
+    wh = worked_example(spark)
+    scored = wh.customers().selectExpr("customer_id", "0 AS churn_label", "CAST(1 AS DOUBLE) AS churn_probability")
+    certain = wh.with_scores(band_scores(scored, "2030-01-01"))
+    row = measures.evaluate(certain, ["high_risk_customers", "avg_churn_probability"]).first()
+    assert (row.high_risk_customers, row.avg_churn_probability) == (wh.customers().count(), 1.0)
+    assert measures.evaluate(wh, ["avg_churn_probability"]).first()[0] != 1.0
+
+
 def test_product_rank_beside_other_measures(spark):
     wh = Warehouse.open(spark, data_dir("sf0.001"))
     names = ["product_revenue", "product_rank_by_revenue"]
