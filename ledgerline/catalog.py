@@ -16,13 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import calendar as calops
 from ledgerline.operators import evaluation as ev
 from ledgerline.operators import features as feat
+from ledgerline.operators import integrity
 from ledgerline.operators import kpi_views as kv
 from ledgerline.operators import ledger as ledgerops
+from ledgerline.operators import measure_book
 from ledgerline.operators import measures as ms
 from ledgerline.operators import model as mdl
 from ledgerline.operators import pricing
 from ledgerline.operators import profiling as prof
+from ledgerline.operators import rankings
 from ledgerline.operators import reports as rep
+from ledgerline.operators import restatements
 from ledgerline.operators import trends
 from ledgerline.operators import scores as sc
 from ledgerline.plans import churn_job, ledger_job, views_job
@@ -293,6 +297,18 @@ def kpi_slice(spark: SparkSession, path: str) -> DataFrame:
     return ms.kpi_slice(_wh(spark, path), KPI_SLICE_MEASURES, ["year", "segment"])
 
 
+def user_defined_measures(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly cost-income ratio, a measure of the user's own, beside the
+    standard measures that follow the user's definition of OPEX."""
+    return measure_book.cost_income_report(_wh(spark, path))
+
+
+def product_ranking_by_segment_year(spark: SparkSession, path: str) -> DataFrame:
+    """Rank, revenue and margin of every product name per segment and year."""
+    wh = _wh(spark, path)
+    return rankings.product_ranking(wh.sales(), wh.calendar(), wh.customers(), wh.products())
+
+
 # Churn scores ----------------------------------------------------------------------
 
 
@@ -370,6 +386,17 @@ def report_executive_summary(spark: SparkSession, path: str) -> DataFrame:
     return rep.report_executive_summary(_wh(spark, path))
 
 
+def closed_month_restatements(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly revenue at the close of the books and now, with late sales and corrections."""
+    wh = _wh(spark, path)
+    return restatements.closed_month_restatements(wh.sales(), wh.calendar())
+
+
+def reference_integrity_report(spark: SparkSession, path: str) -> DataFrame:
+    """Fact rows that refer to no dimension row, and the money on them."""
+    return integrity.reference_integrity(_wh(spark, path))
+
+
 # Metrics of published scores -------------------------------------------------------
 
 
@@ -489,6 +516,13 @@ def train_churn_forest(spark: SparkSession, path: str) -> DataFrame:
     return mdl.forest_summary(spark, fitted)
 
 
+def train_churn_forest_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Size of the forest fitted on the training part, and of that part."""
+    inputs = _model_inputs(spark, path)
+    train, _ = churn_job.split_inputs(inputs)
+    return mdl.forest_overview(mdl.fit(inputs, train), train)
+
+
 def holdout_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Holdout probabilities and predictions of the forest fitted on the training part."""
     fitted, test = _holdout_model(spark, path)
@@ -516,6 +550,12 @@ def train_and_publish_churn_scores(spark: SparkSession, path: str) -> DataFrame:
     return run.predictions
 
 
+def churn_risk_from_new_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Trains and publishes new scores, then the churn-risk measures per segment from them."""
+    wh = _wh(spark, path)
+    return sc.churn_exposure_by_segment(wh.sales(), wh.customers(), train_and_publish_churn_scores(spark, path))
+
+
 # Load, export and publish -----------------------------------------------------------------
 
 

@@ -225,11 +225,12 @@ def _sales(wh, by, where, on_calendar: bool, r: str, c: str, per_customer: bool
     return agg, keys
 
 
-def _ledger(wh, by, where) -> tuple[DataFrame, list[str]]:
+def _ledger(wh, by, where, accounts: Column | None = None) -> tuple[DataFrame, list[str]]:
     dims = _needed("ledger", by, where) | {"calendar"}
     keys = [k for k in by if DIMENSION_OF[k] in dims]
     # The OPEX condition replaces any caller filter on account_type.
-    opex = wh.accounts().filter(F.col("account_type") == "OPEX").select("account_id")
+    condition = F.col("account_type") == "OPEX" if accounts is None else accounts
+    opex = wh.accounts().filter(condition).select("account_id")
     gl = wh.postings().join(opex, "account_id", "left_semi")
     gl = _with_dims(wh, gl, dims, by, where, skip={"account_type"})
     return gl.groupBy(*keys).agg((-F.sum("amount")).cast(TOTAL).alias("O")), keys
@@ -402,6 +403,22 @@ def evaluate(wh, measures: list[str],by: list[str] = (), where: dict | None = No
     return out
 
 
+def with_ledger_cost(
+    frame: DataFrame | None, wh, name: str, accounts: Column, by: list[str], where: dict | None = None
+) -> DataFrame:
+    """``frame`` (one row per ``by`` group, or None) beside the cost posted on
+    the accounts that the condition picks, as column ``name``."""
+    cost, keys = _ledger(wh, by, where, accounts)
+    cost = cost.withColumnRenamed("O", name)
+    if len(keys) == len(by):
+        if frame is None:
+            return cost
+        return _outer(frame, cost, by) if by else _attach(frame, cost)
+    if frame is None:
+        raise ValueError("no requested measure is defined at the grain of all grouping columns")
+    return _left(frame, cost, keys)
+
+
 def measure(wh, name: str, by: list[str] = (), where: dict | None = None) -> DataFrame:
     """One measure as ``(by..., value)``."""
     return evaluate(wh, [name], by, where).withColumnRenamed(name, "value")

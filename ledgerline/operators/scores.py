@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.arith import ratio
 from ledgerline.functions.bands import HIGH_RISK, risk_band, risk_band_sort
 from ledgerline.functions.money import TOTAL, money_sum
 from ledgerline.operators import _sql
@@ -119,6 +120,33 @@ def report_churn_bands(sales: DataFrame, scores: DataFrame, customers: DataFrame
     )
 
 
+def churn_exposure_by_segment(sales: DataFrame, customers: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The churn-risk measures of one scoring run per segment as stored.
+
+    ``predictions`` holds the run's ``customer_id`` and ``churn_probability``.
+    Every customer counts, bought or not; zero counts are NULL.
+    """
+    p = predictions.groupBy("customer_id").agg(F.max("churn_probability").alias("p"))
+    per = customers.select("customer_id", "segment", "is_active").join(customer_revenue(sales), "customer_id", "left").join(
+        p, "customer_id", "left"
+    )
+    high = F.col("p") >= HIGH_RISK
+    totals = per.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.nullif(F.count_if(F.col("is_active") == 1), F.lit(0)).alias("active_customers"),
+        money_sum("r").alias("total_revenue"),
+        F.avg("p").alias("avg_churn_probability"),
+        F.nullif(F.count_if(high), F.lit(0)).alias("high_risk_customers"),
+        money_sum(F.when(high, F.col("r"))).alias("revenue_at_risk"),
+        F.sum(F.col("r").cast("double") * F.col("p")).alias("churn_weighted_revenue"),
+    )
+    return totals.select(
+        "segment", "customers", "active_customers", "total_revenue", "avg_churn_probability", "high_risk_customers",
+        "revenue_at_risk", ratio("revenue_at_risk", "high_risk_customers").alias("avg_revenue_per_high_risk_customer"),
+        "churn_weighted_revenue", ratio("high_risk_customers", "active_customers").alias("high_risk_customer_pct"),
+    )
+
+
 _BAND = """CASE WHEN {p} >= 0 AND {p} <= 0.3 THEN 'Low (0–30%)'
      WHEN {p} > 0.3 AND {p} <= 0.7 THEN 'Medium (30–70%)'
      WHEN {p} > 0.7 AND {p} <= 1 THEN 'High (70–100%)' END"""
