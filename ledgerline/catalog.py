@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import calendar as calops
@@ -499,9 +498,11 @@ def approx_buying_customers_monthly(spark: SparkSession, path: str) -> DataFrame
 
 
 def _model_inputs(spark: SparkSession, path: str) -> DataFrame:
-    # Persisted: the inputs feed the encoders' fits, the forest and scoring.
+    # Checkpointed: the inputs feed the encoders' fits, the forest and scoring,
+    # which the caller may start long after this returns, so no cache could be
+    # released here.
     ensure_checkpoint_dir(spark)
-    return churn_job.model_inputs(_wh(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
+    return churn_job.model_inputs(_wh(spark, path)).checkpoint()
 
 
 def _holdout_model(spark: SparkSession, path: str):
