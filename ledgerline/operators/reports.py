@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.arith import blank_minus, ratio
@@ -55,13 +55,14 @@ def report_opex_by_cost_center_monthly(
 
 def report_product_mix(product_profitability: DataFrame) -> DataFrame:
     """Revenue, share of total, margin pct and allocated OPEX per product, over
-    all months."""
+    all months. The total is a window sum over one row per product, so the view
+    is computed once."""
     per = product_profitability.groupBy("product_id", "product_name").agg(
         F.sum("product_revenue").cast(TOTAL).alias("revenue"),
         F.sum("product_gross_margin").cast(TOTAL).alias("gm"),
         F.sum("opex_allocated").alias("opex_allocated"),
     )
-    total = per.agg(F.sum("revenue")).scalar()
+    total = F.sum("revenue").over(Window.partitionBy())
     return per.select(
         "product_id", "product_name", "revenue",
         ratio("revenue", total).alias("revenue_share"),

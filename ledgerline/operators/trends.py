@@ -30,13 +30,18 @@ def variance_to_prior_month(pnl: DataFrame) -> DataFrame:
     before: ``value``, ``prior_value``, ``change`` and ``change_pct`` (change
     over the absolute prior value; NULL when the prior is 0 or missing).
 
-    The prior month is found by an equi-join on the month index, so no window
-    orders all months in one task.
+    Each month is offered to itself and, as prior values, to the month after;
+    grouping by month then pairs them, so the P&L is computed once.
     """
     idx = _month_index(F.col("year"), F.col("month"))
-    cur = pnl.select("year_month_key", idx.alias("i"), *PNL_LINES)
-    prev = pnl.select((idx + 1).alias("i"), *[F.col(c).alias(f"prior_{c}") for c in PNL_LINES])
-    joined = cur.join(prev, "i", "left")
+    own = F.struct(idx.alias("i"), "year_month_key", *PNL_LINES, *[F.lit(None).cast(TOTAL).alias(f"prior_{c}") for c in PNL_LINES])
+    after = F.struct(
+        (idx + 1).alias("i"), F.lit(None).cast("int").alias("year_month_key"),
+        *[F.lit(None).cast(TOTAL).alias(c) for c in PNL_LINES], *[F.col(c).alias(f"prior_{c}") for c in PNL_LINES],
+    )
+    values = ["year_month_key", *PNL_LINES, *[f"prior_{c}" for c in PNL_LINES]]
+    paired = pnl.select(F.inline(F.array(own, after))).groupBy("i").agg(*[F.max(c).alias(c) for c in values])
+    joined = paired.filter("year_month_key IS NOT NULL")
     stacked = ", ".join(f"'{c}', {c}, prior_{c}" for c in PNL_LINES)
     long = joined.selectExpr("year_month_key", f"stack({len(PNL_LINES)}, {stacked}) AS (line, value, prior_value)")
     change = (F.col("value") - F.col("prior_value")).cast(TOTAL)
