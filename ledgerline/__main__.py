@@ -12,7 +12,7 @@ from ledgerline.session import builder
 def query_names() -> list[str]:
     return sorted(
         n for n, f in vars(catalog).items()
-        if callable(f) and not n.startswith("_") and inspect.isfunction(f)
+        if inspect.isfunction(f) and f.__module__ == catalog.__name__ and not n.startswith("_")
         and list(inspect.signature(f).parameters) == ["spark", "path"]
     )
 
