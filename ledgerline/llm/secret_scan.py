@@ -1,11 +1,12 @@
 """Secrets in texts: key patterns, and passwords by what they cost to guess.
 
 Patterns find assigned keys, access-key ids and long hexadecimal strings. A
-value after a credential word (``password: ...``) that no pattern covers is
-judged by its guess cost: the cheapest way to write it as known words, dates,
-repeats, keyboard walks and brute-force characters, found by dynamic
-programming over its prefixes. Placeholders such as ``changeme123`` or
-``xxxxxxxx`` are cheap and pass; a real password is not.
+value after a name with a credential word (``password: ...``,
+``DB_PASSWORD=...``) that no pattern covers is judged by its guess cost: the
+cheapest way to write it as known words, dates, repeats, keyboard walks and
+brute-force characters, found by dynamic programming over its prefixes.
+Placeholders such as ``changeme123`` or ``xxxxxxxx`` are cheap and pass; a real
+password is not.
 """
 
 from __future__ import annotations
@@ -28,9 +29,12 @@ SECRET_BITS = 32.0
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?)\b["']?\s{0,4}(?::|=>?)\s{0,4}"""
-    r"""(?:"([^"\s]{6,})"|'([^'\s]{6,})'|([^\s"'<>]{6,}))""", re.I | re.A)
+#: A name before a separator. Each name is read once, from its first character on.
+_NAMED = re.compile(r"""(?<![\w-])([\w-]++)["']?\s{0,4}+[\x20\t]*+(?::|=>?)\s{0,4}+[\x20\t]*+""", re.A)
+#: Credential words anywhere in a name (``DB_PASSWORD``), but not the start or end of everyday words (``passenger``).
+_CREDENTIAL = re.compile(
+    r"(?<!com)pass(?!age|eng|ing|ion|ive|port)|pwd|secret(?!ar)|token(?!i[sz])|api[_-]?key|credential", re.I | re.A)
+_VALUE = re.compile(r""""([^"\s]{6,})"|'([^'\s]{6,})'|([^\s"'<>]{6,})""", re.A)
 _HINTS = ("pass", "pwd", "secret", "token", "api", "credential")
 
 #: Words that guessers try first, most common first.
@@ -111,6 +115,19 @@ def guess_bits(value: str) -> float:
     return best[n]
 
 
+def _credential_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each value after a name with a credential word.
+
+    Names inside a value belong to it, but one that ends it can have a value of
+    its own (``credentials: password: ...``).
+    """
+    done = 0
+    for name in _NAMED.finditer(text):
+        if name.end() >= done and _CREDENTIAL.search(name[1]) and (value := _VALUE.match(text, name.end())):
+            start, done = value.span(value.lastindex)
+            yield start, done
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` in code points, end exclusive, by start."""
     low = text.lower()
@@ -120,8 +137,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if hinted:
         base = list(spans)
-        for m in _CONTEXT.finditer(text):
-            start, end = m.span(m.lastindex)
+        for start, end in _credential_values(text):
             end = start + len(text[start:end].rstrip(".,;:)]}"))
             if end - start >= 6 and not any(a < end and start < b for _, a, b in base) and guess_bits(text[start:end]) >= SECRET_BITS:
                 spans.append(("guess", start, end))
