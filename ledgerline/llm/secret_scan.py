@@ -2,7 +2,7 @@
 
 Patterns find assigned keys, access-key ids and long hexadecimal strings. A
 value after a name with a credential word (``password: ...``,
-``DB_PASSWORD=...``) that no pattern covers is judged by its guess cost: the
+``DB_PASSWORD=...``) that no pattern covers whole is judged by its guess cost: the
 cheapest way to write it as known words, dates, repeats, keyboard walks and
 brute-force characters, found by dynamic programming over its prefixes.
 Placeholders such as ``changeme123`` or ``xxxxxxxx`` are cheap and pass; a real
@@ -139,7 +139,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         base = list(spans)
         for start, end in _credential_values(text):
             end = start + len(text[start:end].rstrip(".,;:)]}"))
-            if end - start >= 6 and not any(a < end and start < b for _, a, b in base) and guess_bits(text[start:end]) >= SECRET_BITS:
+            if end - start >= 6 and not any(a <= start and end <= b for _, a, b in base) and guess_bits(text[start:end]) >= SECRET_BITS:
                 spans.append(("guess", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
