@@ -17,8 +17,12 @@ from ledgerline.llm.tables import saved
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be told, and name the language
-    of those without a label."""
-    known = language.identify(docs, language.train(docs)).filter(F.col("lang_pred") != language.UNDETERMINED)
+    of those without a label. If no document has a label, there is nothing to
+    learn languages from: only texts without a letter are dropped then."""
+    model = language.train(docs) if "lang" in docs.columns else {}
+    if not model:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    known = language.identify(docs, model).filter(F.col("lang_pred") != language.UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
