@@ -98,8 +98,9 @@ def mix(
     """Deal all documents into the mix.
 
     Returns the pieces: ``slot`` (their place in the mix), ``doc_id``,
-    ``source``, ``size``, ``source_size``, ``target``, ``first_word`` and
-    ``words``, and ``doc_key``, which tells repeated rows apart. A document
+    ``source``, ``size``, ``source_size``, ``target``, ``use`` (0 for a document's
+    first), ``first_word`` and ``words``, and ``doc_key``, which tells repeated
+    rows apart. A document
     that isn't taken has one row with null ``slot`` and no words, so every row
     of ``docs`` appears. A null text has no words; null is a source of its own.
     The same rows give the same mix, however they are partitioned.
@@ -119,7 +120,7 @@ def mix(
     start = F.greatest("from", F.col("rank") * block)
     words = F.least("to", (F.col("rank") + 1) * block) - start
     return pieces.join(schedule(targets, block), ["source_no", "rank"], "left").select(
-        "slot", "doc_id", "source", "size", "source_size", "target", (start - F.col("from")).alias("first_word"),
+        "slot", "doc_id", "source", "size", "source_size", "target", F.col("round").alias("use"), (start - F.col("from")).alias("first_word"),
         F.when(F.col("slot").isNotNull(), words).otherwise(0).alias("words"), F.struct("source_no", "stretch", "row_no", "_mixed").alias("doc_key"),
     )
 
@@ -130,21 +131,22 @@ def words_taken(pieces: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
-    """The documents of the mix, with the columns of ``docs``.
+    """The documents of the mix in its order, with the columns of ``docs``.
 
-    A document appears once for each time that it is used; the last use in a
-    source can end inside a document, whose text is then its first words.
-    Rows that repeat an id and text are used alike. ``n_chars``, if there, is
-    the length of the new text.
+    A document appears once for each time that it is used, at the first slot of
+    that use, so that every stretch of the result is close to the target mix
+    and copies lie apart. The last use in a source can end inside a document,
+    whose text is then its first words. Rows that repeat an id and text are
+    used alike. ``n_chars``, if there, is the length of the new text.
     """
-    used = words_taken(mix(docs, seed=seed, **options)).filter("taken > 0").groupBy(F.col("doc_key._mixed").alias("_mixed")).agg(
-        F.max("taken").alias("_taken"), F.max("size").alias("_size")
+    pieces = mix(docs, seed=seed, **options).filter("words > 0")
+    each = pieces.groupBy("doc_key", "size", "use").agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot"))
+    uses = each.groupBy(F.col("doc_key._mixed").alias("_mixed"), "use").agg(
+        F.max("_words").alias("_words"), F.max("size").alias("_size"), F.min("_slot").alias("_slot")
     )
-    uses = F.explode(F.sequence(F.lit(0), F.floor((F.col("_taken") - 1) / F.col("_size"))))
-    dealt = docs.withColumn("_mixed", _row_hash(seed)).join(used, "_mixed").withColumn("_use", uses)
-    left = F.col("_taken") - F.col("_use") * F.col("_size")
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1)), F.lit(1), left.cast("int")), " ")
-    dealt = dealt.withColumn("text", F.when(left >= F.col("_size"), F.col("text")).otherwise(first_words))
+    dealt = docs.withColumn("_mixed", _row_hash(seed)).join(uses.drop("use"), "_mixed").orderBy("_slot", "_mixed")
+    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})"), F.lit(1)), F.lit(1), F.col("_words").cast("int")), " ")
+    dealt = dealt.withColumn("text", F.when(F.col("_words") >= F.col("_size"), F.col("text")).otherwise(first_words))
     if "n_chars" in docs.columns:
         dealt = dealt.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return dealt.select(*docs.columns)
