@@ -28,9 +28,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates. Documents without an
-    id belong to no group."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    one_each = docs.join(kept, "doc_id").dropDuplicates(["doc_id"])
+    id belong to no group.
+
+    Sources can use the same id for different texts. Each of these texts is a
+    document of its own: one keeps the id for the comparison, the others are
+    compared under a hash. Only rows with equal id and text are one document.
+    """
+    text = F.xxhash64("text")
+    clashes = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(text).alias("_first"), F.max(text).alias("_last"))
+    clashes = saved(clashes.filter("_first < _last").drop("_last"), "clashes")
+    node = F.when(text != F.col("_first"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    named = docs.filter("doc_id IS NOT NULL").join(clashes, "doc_id", "left").withColumn("_node", node)
+    found = near_duplicates.near_duplicates(named.select(F.col("_node").alias("doc_id"), "text"))
+    kept = found.filter("kept").select(F.col("doc_id").alias("_node")).distinct()
+    one_each = named.join(kept, "_node").dropDuplicates(["_node"])
     return one_each.select(*docs.columns).union(docs.filter("doc_id IS NULL"))
 
 
