@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,34 +148,46 @@ def search_cosine(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     """The ``k`` nearest vectors found for each vector whose id is divisible by
     ``every``, by cosine, among all others.
 
-    Zero vectors take no part; vectors of a length other than the most common
-    one cannot be compared and don't either. Queries whose probed parts hold
-    too few vectors probe more. Returns ``query_id``, ``rank``, ``vec_id`` and
+    Zero vectors take no part. Only vectors of one length can be compared, so
+    each length has partitions of its own. Queries whose probed parts hold too
+    few vectors probe more. Returns ``query_id``, ``rank``, ``vec_id`` and
     ``score``; with fewer candidates than ``k``, all of them.
     """
     rows = usable(vectors).filter(F.exists("embedding", lambda x: x != 0))
-    sizes = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length, total = (sizes["length"], sizes["count"]) if sizes else (0, 0)
-    rows = rows.filter(F.size("embedding") == length)
-    parts = min(MOST_PARTS, 1 << max(0, round(np.log2(max(total, 1) / PART_ROWS))))
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
-    router = fit(unit(matrix(sample["embedding"])) if total else np.zeros((0, 1)), parts)
-    shared = rows.sparkSession.sparkContext.broadcast(router)
+    sizes = rows.groupBy(F.size("embedding").alias("length")).count().orderBy("length").collect()
+    # For each length, the number of its first part, and its router.
+    routers: dict[int, tuple[int, Router]] = {}
+    all_parts = 0
+    for length, total in sizes:
+        parts = min(MOST_PARTS, 1 << max(0, round(np.log2(total / PART_ROWS))))
+        router = Router(np.zeros((length + 1, 1)), np.zeros((1, 1)))
+        if parts > 1:
+            alike = rows.filter(F.size("embedding") == length)
+            sample = alike.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
+            router = fit(unit(matrix(sample["embedding"])), parts)
+        routers[length] = all_parts, router
+        all_parts += parts
+    shared = rows.sparkSession.sparkContext.broadcast(routers)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            scores = shared.value.scores(unit(matrix(pa.chunked_array([batch.column("embedding")]))))
-            order = np.argsort(-scores, axis=1, kind="stable").astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(order), pa.list_(pa.int32()))], ["vec_id", "embedding", "parts"])
-
-    routed = saved(rows.select("vec_id", "embedding").mapInArrow(route, "vec_id long, embedding array<double>, parts array<int>"), "routed")
+            lengths = pc.list_value_length(batch.column("embedding"))
+            for length in pc.unique(lengths).to_pylist():
+                alike = batch.filter(pc.equal(lengths, length))
+                first, router = shared.value[length]
+                scores = router.scores(unit(matrix(pa.chunked_array([alike.column("embedding")]))))
+                order = (first + np.argsort(-scores, axis=1, kind="stable")).astype(np.int32)
+                probes = pa.array(np.full(len(order), router.probes, np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [*alike.columns, pa.array(list(order), pa.list_(pa.int32())), probes], ["vec_id", "embedding", "parts", "probes"]
+                )
+
+    routed = saved(rows.select("vec_id", "embedding").mapInArrow(route, "vec_id long, embedding array<double>, parts array<int>, probes int"), "routed")
     held = {r["part"]: r["count"] for r in routed.groupBy(F.element_at("parts", 1).alias("part")).count().collect()}
-    counts = F.array(*[F.lit(held.get(p, 0)) for p in range(parts)])
+    counts = F.array(*[F.lit(held.get(p, 0)) for p in range(max(all_parts, 1))])
     # The most probable parts, and further ones until they hold k others.
     before = F.transform("parts", lambda _, i: F.aggregate(F.slice("parts", 1, i), F.lit(0).cast("long"), lambda n, p: n + F.get(counts, p)))
-    probed = F.filter("parts", lambda _, i: (i < router.probes) | (F.get(before, i) <= k))
+    probed = F.filter("parts", lambda _, i: (i < F.col("probes")) | (F.get(before, i) <= k))
     queries = routed.filter(F.col("vec_id") % every == 0).select("vec_id", "embedding", F.explode(probed).alias("part"))
     items = routed.select("vec_id", "embedding", F.element_at("parts", 1).alias("part"))
 

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from ledgerline.llm import partition_search
 from ledgerline.llm.exact_search import best_products, search_products
 from ledgerline.llm.partition_search import fit, search_cosine, unit
 from ledgerline.llm.vectors import top
@@ -57,6 +58,18 @@ def test_nearest_of_a_small_table_are_exact(spark):
         assert [s for *_, s in rows] == pytest.approx([s for *_, s in expected])
 
 
+def test_vectors_of_every_length_are_searched(spark, monkeypatch):
+    """Also where one length has several parts and the other has one."""
+    monkeypatch.setattr(partition_search, "PART_ROWS", 100)
+    r = np.random.default_rng(6)
+    vectors = {k: r.standard_normal(3 if k // 50 % 3 else 4) for k in range(600)} | {k: r.standard_normal(2) for k in (600, 601, 602)}
+    found = _found(search_cosine(spark.createDataFrame([(k, v.tolist(), None) for k, v in vectors.items()], SCHEMA)))
+    assert set(found) == set(range(0, 601, 50))
+    for q, rows in found.items():
+        assert len(rows) == (2 if q == 600 else 5)
+        assert all(len(vectors[i]) == len(vectors[q]) for _, i, _ in rows)
+
+
 @pytest.mark.parametrize("search", [search_products, search_cosine])
 def test_few_or_no_candidates(spark, search):
     rows = [(0, [1.0, 0.5], None), (3, [0.5, 0.5], None)]
