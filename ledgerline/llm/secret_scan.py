@@ -57,6 +57,13 @@ _KEY_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 _KEYS = {c: (x + y / 2, y) for y, row in enumerate(_KEY_ROWS) for x, c in enumerate(row)}
 _SEGMENT_BITS = 2.0
 _PROSE_BITS = 2.3
+#: Letters, each with those that often follow it in English, French, German and Spanish words.
+_FOLLOWERS = (
+    "aabcdeghijlmnoqrstu belo chio daehinost eabcdeghijklmnopqrstuvwz f gabeost habceghiklnoprstuvwz "
+    "iaceilmnopqrtv ja ke laeily mei nabcdeghiklmnopqrstuvwz oabcdegijlmnoqrstu paf qu rabceghiklmnoprstuvwz "
+    "sabcdeghijlmoqrtu tabceghilnorstuwz uabceilmnopqrstvx vei wh xaeot yeot zu"
+)
+_WORD_PAIRS = frozenset(group[0] + after for group in _FOLLOWERS.split() for after in group[1:])
 
 
 def _character_bits(c: str) -> float:
@@ -76,11 +83,18 @@ def _walk_ends(text: str) -> list[int]:
     return ends
 
 
+def _like_words(letters: str) -> bool:
+    """Whether at most a quarter of the letter pairs are rare in words. Pairs
+    with letters beyond a-z are not judged."""
+    pairs = [a + b for a, b in zip(letters, letters[1:])]
+    return 4 * sum(p.isascii() and p not in _WORD_PAIRS for p in pairs) <= len(pairs)
+
+
 def guess_bits(value: str) -> float:
     """The log2 of the guesses for ``value`` under its cheapest segmentation.
 
-    Runs of letters that are no known word cost as much as prose, so that
-    ordinary words after a colon stay cheap.
+    Runs of letters that are no known word but look like words cost as much as
+    prose, so that ordinary words after a colon stay cheap.
     """
     low = value.lower()
     # Lower-casing can lengthen a few letters; they then count as they are.
@@ -110,7 +124,7 @@ def guess_bits(value: str) -> float:
             end = i
             while end < n and value[end].isalpha():
                 end += 1
-            if value[i + 1 : end].islower() or value[i:end].isupper():
+            if (value[i + 1 : end].islower() or value[i:end].isupper()) and _like_words(low[i:end]):
                 reach(end, _SEGMENT_BITS + _PROSE_BITS * (end - i))
     return best[n]
 
