@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import ledger_job, views_job
 from ledgerline.sources import loading
 from ledgerline.sources.csv_io import read_csv
+from ledgerline.sources.versions import published_folder
 from ledgerline.sources.warehouse import STAR_TABLES
 from tests.helpers import data_dir
 
@@ -40,7 +41,7 @@ def test_clean_tables_are_published_and_rerun_replaces(spark, scratch_dir):
     for _ in range(2):
         report = loading.load_star_schema(spark, src, target).collect()
         assert all(r.published for r in report)
-    current = loading.published_folder(spark, target)
+    current = published_folder(spark, target)
     tx = spark.read.parquet(os.path.join(current, "fact_transactions"))
     assert tx.count() == {r.table_name: r.row_count for r in report}["fact_transactions"]
     assert dict(tx.dtypes)["net_revenue"] == "decimal(18,2)"
@@ -51,7 +52,7 @@ def test_a_load_that_stops_midway_leaves_the_earlier_tables(spark, scratch_dir,
     src, target = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "typed")
     _clean_copy(spark, data_dir("sf0.001"), src)
     loading.load_star_schema(spark, src, target)
-    before = loading.published_folder(spark, target)
+    before = published_folder(spark, target)
     write = loading.write_parquet
 
     def stops(df, path, *partition_by):
@@ -62,7 +63,7 @@ def test_a_load_that_stops_midway_leaves_the_earlier_tables(spark, scratch_dir,
     monkeypatch.setattr(loading, "write_parquet", stops)
     with pytest.raises(OSError):
         loading.load_star_schema(spark, src, target)
-    assert loading.published_folder(spark, target) == before
+    assert published_folder(spark, target) == before
     assert sorted(os.listdir(before)) == sorted(STAR_TABLES)
 
 
@@ -103,11 +104,13 @@ def test_views_are_registered_and_replaced(spark):
     assert spark.table("vw_revenue_daily").count() == second["vw_revenue_daily"]
 
 
-def test_ledger_table_is_replaced(spark, scratch_dir):
+def test_a_new_ledger_is_current_and_the_earlier_one_stays_readable(spark, scratch_dir):
     target = os.path.join(scratch_dir, "gl")
-    a = ledger_job.derive_general_ledger(spark, data_dir("sf0.01"), target).count()
+    first = ledger_job.derive_general_ledger(spark, data_dir("sf0.01"), target)
+    a = first.count()
     b = ledger_job.derive_general_ledger(spark, data_dir("sf0.001"), target).count()
-    assert spark.read.parquet(target).count() == b and a != b
+    assert spark.read.parquet(published_folder(spark, target)).count() == b and a != b
+    assert len(first.collect()) == a
 
 
 def test_csv_source_loads_like_parquet(spark, scratch_dir):
@@ -120,7 +123,7 @@ def test_csv_source_loads_like_parquet(spark, scratch_dir):
     assert sorted(from_csv) == sorted(from_parquet) and all(r.published for r in from_csv)
     for t in STAR_TABLES:
         a, b = (
-            spark.read.parquet(os.path.join(loading.published_folder(spark, os.path.join(scratch_dir, d)), t))
+            spark.read.parquet(os.path.join(published_folder(spark, os.path.join(scratch_dir, d)), t))
             for d in ("typed_p", "typed_c")
         )
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -133,7 +136,7 @@ def test_partitioned_facts_prune_months(spark, scratch_dir):
     loading.load_star_schema(spark, src, plain)
     loading.load_star_schema(spark, src, parts, partition_facts=True)
     a, b = (
-        spark.read.parquet(os.path.join(loading.published_folder(spark, d), "fact_transactions")) for d in (plain, parts)
+        spark.read.parquet(os.path.join(published_folder(spark, d), "fact_transactions")) for d in (plain, parts)
     )
     assert b.drop("year_month_key").exceptAll(a).count() == 0 and a.count() == b.count()
     month = b.filter(F.col("year_month_key") == 202301)
@@ -150,7 +153,7 @@ def test_views_over_typed_tables_equal_views_over_extracts(spark, scratch_dir):
     src = os.path.join(scratch_dir, "clean")
     _clean_copy(spark, data_dir("sf0.001"), src)
     loading.load_star_schema(spark, src, os.path.join(scratch_dir, "typed"))
-    typed_folder = loading.published_folder(spark, os.path.join(scratch_dir, "typed"))
+    typed_folder = published_folder(spark, os.path.join(scratch_dir, "typed"))
     for t in ("opex_weights", "pricing_factors", "churn_scores"):
         loading.read_raw(spark, src, t).write.mode("overwrite").parquet(os.path.join(typed_folder, t))
     raw, typed_wh = Warehouse.open(spark, src), Warehouse.open(spark, typed_folder, layout="folders")

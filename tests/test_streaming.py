@@ -71,7 +71,7 @@ def test_a_replaced_extract_gives_its_own_rows(spark, scratch_dir):
     os.makedirs(folder)
     for source in ("sf0.001", "odd"):
         for table in ("fact_transactions", "dim_time"):
-            shutil.copy(os.path.join(data_dir(source), f"{table}.parquet"), folder)
+            shutil.copyfile(os.path.join(data_dir(source), f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
         spark.catalog.refreshByPath(folder)
         wh = Warehouse.open(spark, folder)
         want = rows_of_spark(ingest.latest_versions(read_raw(spark, folder, "fact_transactions")))
