@@ -1,7 +1,7 @@
 """Reports over a folder of Parquet tables, one for each operator.
 
 Every function takes the session and the folder, reads ``documents``,
-``embeddings`` or ``pages`` whole, and returns one DataFrame. Tokenizer files
+``embeddings``, ``pages`` or ``benchmark`` whole, and returns one DataFrame. Tokenizer files
 are looked up in the folder that the environment variable ``TOKENIZER_DIR``
 names.
 """
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    exact_search, language, near_duplicates, packing, partition_search, repeated_text, secret_scan, source_mix, token_files, warc,
+    exact_search, language, lexical_search, near_duplicates, packing, partition_search, repeated_text, secret_scan, sharding, source_mix,
+    token_files, warc,
 )
 from ledgerline.llm.tables import shared_folder
 
@@ -91,3 +92,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the archives that hold all pages, read back from them."""
     archives = warc.write_archives(_table(spark, folder, "pages"), shared_folder(spark, "warc"))
     return warc.read_archives(archives).drop("url")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of eight shards of nearly equal bytes holds each document, and where."""
+    placed = sharding.shard_documents(_table(spark, folder, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
