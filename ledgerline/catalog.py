@@ -28,7 +28,7 @@ from ledgerline.operators import reports as rep
 from ledgerline.operators import restatements
 from ledgerline.operators import trends
 from ledgerline.operators import scores as sc
-from ledgerline.plans import churn_job, ledger_job, views_job
+from ledgerline.plans import churn_job, extracts_job, ledger_job, views_job
 from ledgerline.sources import loading
 from ledgerline.sources.storage import default_target, ensure_checkpoint_dir, extract_version, source_name
 from ledgerline.sources.warehouse import TABLES, Warehouse
@@ -566,6 +566,12 @@ def load_star_schema(spark: SparkSession, path: str) -> DataFrame:
     return loading.load_star_schema(spark, path, default_target(spark, f"typed/{source_name(path)}"))
 
 
+def load_csv_extracts(spark: SparkSession, path: str) -> DataFrame:
+    """Loads the header CSV folders of ``path`` into clean typed tables under the
+    session's warehouse folder, setting bad rows aside; rows of each fate per table."""
+    return extracts_job.load_csv_extracts(spark, path, default_target(spark, f"extracts/{source_name(path)}"))
+
+
 def export_tables_csv(spark: SparkSession, path: str) -> DataFrame:
     """Writes the star tables as header CSV folders; one row count per table."""
     return loading.export_tables_csv(spark, path, default_target(spark, f"csv/{source_name(path)}"))
