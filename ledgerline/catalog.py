@@ -28,7 +28,7 @@ from ledgerline.operators import reports as rep
 from ledgerline.operators import restatements
 from ledgerline.operators import trends
 from ledgerline.operators import scores as sc
-from ledgerline.plans import churn_job, extracts_job, ledger_job, views_job
+from ledgerline.plans import churn_job, early_warning_job, extracts_job, ledger_job, views_job
 from ledgerline.sources import loading
 from ledgerline.sources.storage import default_target, ensure_checkpoint_dir, extract_version, source_name
 from ledgerline.sources.warehouse import TABLES, Warehouse
@@ -551,6 +551,11 @@ def train_and_publish_churn_scores(spark: SparkSession, path: str) -> DataFrame:
     return run.predictions
 
 
+def churn_early_warning(spark: SparkSession, path: str) -> DataFrame:
+    """Forecast churn of customers on book in mid 2024 beside what then happened."""
+    return early_warning_job.warn(_wh(spark, path), default_target(spark, f"early-warning/{source_name(path)}")).forecast
+
+
 def churn_risk_from_new_scores(spark: SparkSession, path: str) -> DataFrame:
     """Trains and publishes new scores, then the churn-risk measures per segment from them."""
     wh = _wh(spark, path)
