@@ -28,7 +28,7 @@ from ledgerline.operators import reports as rep
 from ledgerline.operators import restatements
 from ledgerline.operators import trends
 from ledgerline.operators import scores as sc
-from ledgerline.plans import churn_job, early_warning_job, extracts_job, ledger_job, views_job
+from ledgerline.plans import churn_job, early_warning_job, extracts_job, ledger_job, platform_job, views_job
 from ledgerline.sources import loading
 from ledgerline.sources.storage import default_target, ensure_checkpoint_dir, extract_version, source_name
 from ledgerline.sources.warehouse import TABLES, Warehouse
@@ -577,6 +577,13 @@ def load_csv_extracts(spark: SparkSession, path: str) -> DataFrame:
     return extracts_job.load_csv_extracts(spark, path, default_target(spark, f"extracts/{source_name(path)}"))
 
 
+def refresh_finance_platform(spark: SparkSession, path: str) -> DataFrame:
+    """Loads the header CSV folders of ``path``, rebuilds views and churn scores
+    and publishes the mart at once; rows and revenue per dataset."""
+    target = default_target(spark, f"platform/{source_name(path)}")
+    return platform_job.refresh_platform(spark, path, target, dt.date.today().isoformat())
+
+
 def export_tables_csv(spark: SparkSession, path: str) -> DataFrame:
     """Writes the star tables as header CSV folders; one row count per table."""
     return loading.export_tables_csv(spark, path, default_target(spark, f"csv/{source_name(path)}"))

@@ -14,15 +14,21 @@ from ledgerline.sources.warehouse import STAR_TABLES, Warehouse
 MART_VIEWS = ("vw_pnl_monthly", "vw_customer_profitability", "vw_product_profitability")
 
 
-def refresh_kpi_views(spark: SparkSession, source: str) -> DataFrame:
+def register_views(wh: Warehouse) -> dict[str, DataFrame]:
     """Register the sixteen views as temporary views of the session, replacing
-    earlier ones of the same name, and count each view's rows through SQL.
+    earlier ones of the same name, and return them by name."""
+    views = kpi_views.all_views(wh)
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return views
+
+
+def refresh_kpi_views(spark: SparkSession, source: str) -> DataFrame:
+    """Register the views and count each one's rows through SQL.
 
     The sixteen counts run as one job over the registered names.
     """
-    views = kpi_views.all_views(Warehouse.open(spark, source))
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+    views = register_views(Warehouse.open(spark, source))
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
         for name in views
