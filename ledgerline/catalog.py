@@ -32,7 +32,7 @@ from ledgerline.plans import churn_job, early_warning_job, extracts_job, ledger_
 from ledgerline.sources import loading
 from ledgerline.sources.storage import default_target, ensure_checkpoint_dir, extract_version, source_name
 from ledgerline.sources.warehouse import TABLES, Warehouse
-from ledgerline.streaming import daily_revenue, ingest
+from ledgerline.streaming import daily_revenue, ingest, summaries
 
 
 def _wh(spark: SparkSession, path: str) -> Warehouse:
@@ -628,6 +628,14 @@ def streaming_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
     return daily_revenue.published_daily_revenue(spark, target)
 
 
+def streaming_kpi_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """Streams the sales lines of ``path`` into day, product and customer totals
+    and returns them."""
+    target = _stream_target(spark, "kpi_summaries", path)
+    summaries.start_summaries(spark, path, target, file_pattern="fact_transactions.parquet").awaitTermination()
+    return summaries.summaries(spark, target)
+
+
 # Trends and calibration -------------------------------------------------------------------
 
 
