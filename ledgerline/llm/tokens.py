@@ -2,9 +2,9 @@
 
 Both vocabularies here cut a text into pieces (words with their leading space,
 numbers, runs of marks) before they merge anything, so a piece always has the
-same ids. :class:`Encoder` cuts texts itself and asks the tokenizers library
-only for pieces that it has not met, which is several times faster than
-encoding each text. Stretches with characters outside a set whose classes are
+same ids. :class:`Encoder` cuts texts itself and has the tokenizers library merge
+only pieces that it has not met, which is several times faster than encoding
+each text. Stretches with characters outside a set whose classes are
 certain (ASCII, Latin letters, common marks) go to the library whole, as do
 stretches that may hold a special token.
 """
@@ -12,6 +12,7 @@ stretches that may hold a special token.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +27,14 @@ SPACED = re.compile(rf" ?[{_LATIN}]+|{_SUFFIX}| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(
 LOWER = re.compile(rf"[{_LATIN}]+|{_SUFFIX}|[0-9]|[^\s0-9{_LATIN}]+")
 _GAP = re.compile(r"(?<=\S)\s")
 _STRETCH = 1 << 14
-#: Pieces remembered by one process, some 200 bytes each. Later ones are encoded each time.
+#: Pieces in each of the two generations that one process remembers, some 200 bytes each.
 REMEMBERED = 400_000
 
+#: How both vocabularies write bytes: visible ones as themselves, the others from U+0100 on.
+_BYTE_CHARACTERS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+#: Packs so many ids; most pieces have few.
+_LAYOUTS = [struct.Struct(f"<{n}I").pack for n in range(16)]
+
 
 def _stretches(text: str) -> Iterator[str]:
     """``text`` in parts that begin with white space, where no piece crosses."""
@@ -45,14 +51,23 @@ class Encoder(dict):
 
     def __init__(self, path: str, pieces: re.Pattern):
         self._tokenizer, self._pieces = Tokenizer.from_file(path), pieces
+        self._merge = self._tokenizer.model.tokenize
+        self._earlier: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _merged(self, piece: str) -> bytes:
+        """Ids of one piece, which needs no more cutting."""
+        ids = [token.id for token in self._merge(piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+        return _LAYOUTS[len(ids)](*ids) if len(ids) < len(_LAYOUTS) else np.array(ids, "<u4").tobytes()
+
     def __missing__(self, piece: str) -> bytes:
-        ids = self._whole(piece)
-        if len(self) < REMEMBERED:
-            self[piece] = ids
+        """Pieces not met since the last change of generation are forgotten at the next."""
+        if len(self) >= REMEMBERED:
+            self._earlier = dict(self)
+            self.clear()
+        ids = self[piece] = self._earlier.get(piece) or self._merged(piece)
         return ids
 
     def encode(self, text: str | None) -> bytes:
