@@ -51,6 +51,8 @@ class Encoder(dict):
 
     def __init__(self, path: str, pieces: re.Pattern):
         self._tokenizer, self._pieces = Tokenizer.from_file(path), pieces
+        # A pattern that was sent to a task is equal to the one here, not the same object.
+        self._lower = pieces == LOWER
         self._merge = self._tokenizer.model.tokenize
         self._earlier: dict[str, bytes] = {}
 
@@ -74,7 +76,7 @@ class Encoder(dict):
         """Ids as little-endian unsigned 32-bit integers; none for null."""
         out = []
         for part in _stretches(text or ""):
-            plain = part.lower() if self._pieces is LOWER else part
+            plain = part.lower() if self._lower else part
             if "<|" in part or not _CERTAIN.fullmatch(plain):
                 out.append(self._whole(part))
             else:
