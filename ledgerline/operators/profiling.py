@@ -109,33 +109,43 @@ def probability_histogram(scored: DataFrame, bins: int = 40) -> DataFrame:
     return _binned(scored, ["p"], bins).drop("feature")
 
 
+#: Terms of the density's series; with bins as wide as the kernel, the rest is below 1e-12.
+SERIES_TERMS = 18
+
+
 def probability_density(scored: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density of ``p`` on ``points`` evenly spaced values
     from min to max, bandwidth = sample standard deviation x n^(-1/5).
 
-    Scores are first reduced to distinct values with counts, so the kernel
-    work is points x distinct scores, spread over the tasks of that frame.
+    A fast Gauss transform: scores are reduced to weighted power sums around
+    the centre of their bin, one bandwidth wide. From these a short series
+    gives what a whole bin adds to each point, so no score meets the points.
     """
     stats = scored.agg(
         F.count("p").alias("n"), F.stddev_samp("p").alias("sd"), F.min("p").alias("lo"), F.max("p").alias("hi")
     )
     n, sd, lo, hi = (stats.select(c).scalar() for c in ("n", "sd", "lo", "hi"))
-    h = sd * F.pow(n.cast("double"), F.lit(-0.2))
+    # NULL, and no rows, for fewer than two scores or a single value.
+    h = F.nullif(sd * F.pow(n.cast("double"), F.lit(-0.2)), F.lit(0.0))
     step = (hi - lo) / (points - 1)
-    values = scored.filter(F.col("p").isNotNull()).groupBy(F.col("p").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+
+    # With u = (v - c) / h and d = (x - c) / h, the kernel exp(-(d - u)^2 / 2) is
+    # exp(-d^2 / 2) times the sum over k of d^k x u^k exp(-u^2 / 2) / k!.
+    near = scored.select(F.floor((F.col("p") - lo) / h).alias("bin"), ((F.col("p") - lo) / h).alias("at")).filter("bin IS NOT NULL")
+    u = F.col("at") - F.col("bin") - 0.5
+    sums = near.withColumn("u", u).withColumn("m0", F.exp(-0.5 * F.col("u") * F.col("u")))
+    for k in range(1, SERIES_TERMS):
+        sums = sums.withColumn(f"m{k}", F.col(f"m{k - 1}") * F.col("u") / k)
+    bins = sums.groupBy("bin").agg(*[F.sum(f"m{k}").alias(f"m{k}") for k in range(SERIES_TERMS)])
+
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
     x = F.when(F.col("i") == points - 1, hi).otherwise(lo + F.col("i") * step)
-    z = (F.col("x") - F.col("v")) / h
-    kernel = F.col("c") * F.exp(-0.5 * z * z) / (h * math.sqrt(2 * math.pi))
-    usable = (n >= 2) & (h > 0)
-    return (
-        values.filter(usable)
-        .select("v", "c", grid)
-        .withColumn("x", x)
-        .groupBy("i", "x")
-        .agg((F.sum(kernel) / n).alias("density"))
-        .select("x", "density")
-    )
+    placed = bins.select("*", grid).withColumn("x", x).withColumn("d", (F.col("x") - lo) / h - F.col("bin") - 0.5)
+    series = F.col(f"m{SERIES_TERMS - 1}")
+    for k in range(SERIES_TERMS - 2, -1, -1):
+        series = series * F.col("d") + F.col(f"m{k}")
+    added = F.exp(-0.5 * F.col("d") * F.col("d")) * series
+    return placed.groupBy("i", "x").agg((F.sum(added) / (n * h * math.sqrt(2 * math.pi))).alias("density")).select("x", "density")
 
 
 PROFILE_COLUMNS = {
