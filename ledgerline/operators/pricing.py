@@ -5,9 +5,9 @@ revenue = base price x segment factor x spend tier x quarter factor
           x year factor (1 when the year has none) x quantity
 cost    = unrounded revenue x direct-cost ratio x segment cost factor
 
-The factors are decimal; every intermediate product is held at 16 decimal
-places, which is exact for inputs with up to four decimals each, and the two
-results are rounded half up to cents once at the end.
+The factors are decimal. Every intermediate product is held at 16 decimal
+places, which is exact as long as the decimals of all factors add up to no more
+than that, and the two results are rounded half up to cents once at the end.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import MONEY
-from ledgerline.operators.joins import hot_keys, skew_split_join
+from ledgerline.operators.joins import hot_keys, salted_join
 
 # Width of the intermediate products: 14 integer and 16 decimal digits.
 EXACT = "decimal(30,16)"
@@ -44,9 +44,8 @@ def driver_based_pricing(
 
     Sales meet the small reference tables (calendar, products, factors) in
     broadcast joins. Each line needs its own customer's drivers, so the
-    customer join is row-level; it splits hot customers off into a broadcast
-    join (see ``joins.skew_split_join``) so that no task receives a large
-    customer's lines through the shuffle.
+    customer join is row-level; it deals the lines of large customers over
+    copies of their row (see ``joins.salted_join``), so no task receives them all.
     """
     seg = _factors(factors, "segment", "segment", "seg_rev", "seg_cost")
     qtr = _factors(factors, "quarter", "quarter_key", "qtr_rev")
@@ -65,7 +64,7 @@ def driver_based_pricing(
         .join(qtr, "quarter_key", "left")
         .join(yr, "year_key", "left")
     )
-    lines = skew_split_join(priced, cust, "customer_id", hot=hot_keys(sales.select("customer_id"), "customer_id"))
+    lines = salted_join(priced, cust, "customer_id", hot_keys(sales.select("customer_id"), "customer_id"))
     revenue = _times(F.col("base"), F.col("quantity").cast("decimal(10,0)"))
     for f in (F.col("seg_rev"), F.col("tier"), F.col("qtr_rev"), F.coalesce(F.col("year_rev"), F.lit(1).cast(FACTOR))):
         revenue = _times(revenue, f)

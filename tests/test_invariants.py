@@ -112,8 +112,8 @@ def test_stratified_split_quotas_and_determinism(wh):
     assert again == {r.customer_id: r.split for r in rows}
 
 
-def test_skew_split_join_equals_plain_join(spark):
-    from ledgerline.operators.joins import hot_keys, skew_split_join
+def test_salted_join_equals_plain_join(spark):
+    from ledgerline.operators.joins import hot_keys, salted_join
 
     # One hot key holding a third of the rows, plus keys missing from the dimension.
     facts = spark.createDataFrame(
@@ -121,9 +121,10 @@ def test_skew_split_join_equals_plain_join(spark):
     )
     dim = spark.createDataFrame([(k, f"name {k}") for k in range(40)], "k int, name string")
     # With at most ten hot keys, a key is hot above a tenth of the rows.
-    assert [r.k for r in hot_keys(facts, "k", max_hot=10).collect()] == [7]
+    hot = hot_keys(facts, "k", max_hot=10)
+    assert [tuple(r) for r in hot.collect()] == [(7, 4)]
     assert hot_keys(facts, "k").count() <= 1000
-    got = skew_split_join(facts, dim, "k", max_hot=10).select("id", "k", "name")
+    got = salted_join(facts, dim, "k", hot).select("id", "k", "name")
     want = facts.join(dim, "k").select("id", "k", "name")
     assert sorted(got.collect()) == sorted(want.collect())
 

@@ -1,6 +1,8 @@
 """Physical plan checks: native expressions only, broadcast reference tables,
 one scan of the sales table where one suffices, and pruned scans."""
 
+import re
+
 import pytest
 
 from ledgerline import catalog
@@ -55,9 +57,11 @@ def test_feature_encoding_scans_sales_once(spark):
     assert plan.count("fact_transactions.parquet") == 1
 
 
-def test_pricing_splits_hot_customers(spark):
+def test_pricing_reads_sales_once_beside_their_customer_ids(spark):
     plan = _plan(catalog.driver_based_pricing(spark, data_dir("sf0.001")))
-    assert "LeftSemi" in plan and "LeftAnti" in plan and "Union" in plan
+    scans = re.findall(r"fact_transactions\.parquet.*?ReadSchema: struct<(.*?)>", plan)
+    assert sum("product_id" in s for s in scans) == 1
+    assert {s for s in scans if "product_id" not in s} <= {"", "customer_id:bigint"}
 
 
 def test_growing_rows_join_on_customers_only(spark):
