@@ -1,6 +1,7 @@
 """Approximate nearest neighbours with learned partitions.
 
-The index is fitted on a bounded sample: its neighbour graph is cut in halves,
+The number of parts follows the square root of the table's size, and so does the
+size of a part. The index is fitted on a sample of bounded size for each part: its neighbour graph is cut in halves,
 again and again, so that parts are equally large and neighbours mostly stay
 together; then a small classifier learns in which parts a vector's neighbours
 lie. Every vector is stored in its most probable part. A query goes to the
@@ -23,11 +24,10 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import saved
 from ledgerline.llm.vectors import matrix, search_cells, top, usable
 
-#: Vectors that the partitions are fitted on, at most.
+#: Vectors that the partitions are fitted on, at most, unless there are so many
+#: parts that ``PART_SAMPLE`` for each of them are more.
 SAMPLE_ROWS = 8192
-#: Vectors in a part, about.
-PART_ROWS = 4096
-MOST_PARTS = 256
+PART_SAMPLE = 32
 #: Share of held-out neighbours that the probed parts must hold.
 COVERAGE = 0.94
 _NEIGHBOURS = 10
@@ -128,6 +128,14 @@ def fit(sample: np.ndarray, parts: int, seed: int = 5) -> Router:
     return router
 
 
+def parts_for(total: int) -> int:
+    """The largest power of two that, squared, is at most a hundredth of ``total``."""
+    parts = 1
+    while 100 * (2 * parts) ** 2 <= total:
+        parts *= 2
+    return parts
+
+
 def _best_cosines(query_ids, queries, ids, items, k):
     """For each query, its nearest items but itself, by cosine in doubles."""
     unit_items, unit_queries, found = unit(items), unit(queries), []
@@ -159,37 +167,51 @@ def search_cosine(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     routers: dict[int, tuple[int, Router]] = {}
     all_parts = 0
     for length, total in sizes:
-        parts = min(MOST_PARTS, 1 << max(0, round(np.log2(total / PART_ROWS))))
+        parts = parts_for(total)
         router = Router(np.zeros((length + 1, 1)), np.zeros((1, 1)))
         if parts > 1:
             alike = rows.filter(F.size("embedding") == length)
-            sample = alike.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
+            sample = alike.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(SAMPLE_ROWS, PART_SAMPLE * parts)).select("embedding").toArrow()
             router = fit(unit(matrix(sample["embedding"])), parts)
         routers[length] = all_parts, router
         all_parts += parts
     shared = rows.sparkSession.sparkContext.broadcast(routers)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each vector's most probable part; for queries, all parts of their length by probability."""
         for batch in batches:
             lengths = pc.list_value_length(batch.column("embedding"))
             for length in pc.unique(lengths).to_pylist():
                 alike = batch.filter(pc.equal(lengths, length))
                 first, router = shared.value[length]
                 scores = router.scores(unit(matrix(pa.chunked_array([alike.column("embedding")]))))
-                order = (first + np.argsort(-scores, axis=1, kind="stable")).astype(np.int32)
-                probes = pa.array(np.full(len(order), router.probes, np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [*alike.columns, pa.array(list(order), pa.list_(pa.int32())), probes], ["vec_id", "embedding", "parts", "probes"]
-                )
-
-    routed = saved(rows.select("vec_id", "embedding").mapInArrow(route, "vec_id long, embedding array<double>, parts array<int>, probes int"), "routed")
-    held = {r["part"]: r["count"] for r in routed.groupBy(F.element_at("parts", 1).alias("part")).count().collect()}
-    counts = F.array(*[F.lit(held.get(p, 0)) for p in range(max(all_parts, 1))])
-    # The most probable parts, and further ones until they hold k others.
-    before = F.transform("parts", lambda _, i: F.aggregate(F.slice("parts", 1, i), F.lit(0).cast("long"), lambda n, p: n + F.get(counts, p)))
-    probed = F.filter("parts", lambda _, i: (i < F.col("probes")) | (F.get(before, i) <= k))
-    queries = routed.filter(F.col("vec_id") % every == 0).select("vec_id", "embedding", F.explode(probed).alias("part"))
-    items = routed.select("vec_id", "embedding", F.element_at("parts", 1).alias("part"))
+                asks = alike.column("vec_id").to_numpy() % every == 0
+                order: list = [None] * len(alike)
+                for row in np.flatnonzero(asks):
+                    order[row] = (first + np.argsort(-scores[row], kind="stable")).astype(np.int32)
+                home = (first + scores.argmax(axis=1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*alike.columns, pa.array(home), pa.array(order, pa.list_(pa.int32()))], ["vec_id", "embedding", "part", "parts"])
+
+    routed = saved(rows.select("vec_id", "embedding").mapInArrow(route, "vec_id long, embedding array<double>, part int, parts array<int>"), "routed")
+    held = np.zeros(all_parts, np.int64)
+    for r in routed.groupBy("part").count().collect():
+        held[r["part"]] = r["count"]
+    probes = {first: router.probes for first, router in routers.values()}
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The most probable parts, and further ones until they hold ``k`` others."""
+        for batch in batches:
+            probed = []
+            for order in batch.column("parts"):
+                order = order.values.to_numpy()
+                before = np.cumsum(held[order]) - held[order]
+                probed.append(order[(np.arange(len(order)) < probes[int(order.min())]) | (before <= k)])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(probed, pa.list_(pa.int32()))], ["vec_id", "embedding", "parts"])
+
+    asked = routed.filter("parts IS NOT NULL").select("vec_id", "embedding", "parts")
+    asked = asked.mapInArrow(probe, "vec_id long, embedding array<double>, parts array<int>")
+    queries = asked.select("vec_id", "embedding", F.explode("parts").alias("part"))
+    items = routed.select("vec_id", "embedding", "part")
 
     def best(query_ids, queries, ids, items):
         return _best_cosines(query_ids, queries, ids, items, k)

@@ -58,9 +58,9 @@ def test_nearest_of_a_small_table_are_exact(spark):
         assert [s for *_, s in rows] == pytest.approx([s for *_, s in expected])
 
 
-def test_vectors_of_every_length_are_searched(spark, monkeypatch):
+def test_vectors_of_every_length_are_searched(spark):
     """Also where one length has several parts and the other has one."""
-    monkeypatch.setattr(partition_search, "PART_ROWS", 100)
+    assert (partition_search.parts_for(400), partition_search.parts_for(200)) == (2, 1)
     r = np.random.default_rng(6)
     vectors = {k: r.standard_normal(3 if k // 50 % 3 else 4) for k in range(600)} | {k: r.standard_normal(2) for k in (600, 601, 602)}
     found = _found(search_cosine(spark.createDataFrame([(k, v.tolist(), None) for k, v in vectors.items()], SCHEMA)))
@@ -70,6 +70,24 @@ def test_vectors_of_every_length_are_searched(spark, monkeypatch):
         assert all(len(vectors[i]) == len(vectors[q]) for _, i, _ in rows)
 
 
+@pytest.mark.parametrize("clusters", [30, 4000])
+def test_most_of_the_nearest_are_found(spark, clusters):
+    """Over several learned parts, with neighbourhoods and without."""
+    r = np.random.default_rng(12)
+    centres = r.standard_normal((clusters, 12)) * 2
+    vectors = dict(enumerate(unit(centres[r.integers(0, clusters, 4000)] + r.standard_normal((4000, 12)) * 0.5)))
+    assert partition_search.parts_for(len(vectors)) == 4
+    found = _found(search_cosine(spark.createDataFrame([(k, v.tolist(), None) for k, v in vectors.items()], SCHEMA)))
+    assert set(found) == set(range(0, 4000, 50))
+    items = np.stack(list(vectors.values()))
+    hits = 0
+    for q, rows in found.items():
+        near = items @ items[q]
+        near[q] = -2
+        hits += len({i for _, i, _ in rows} & set(np.argsort(-near)[:5].tolist()))
+    assert hits >= 0.9 * 5 * len(found)
+
+
 @pytest.mark.parametrize("search", [search_products, search_cosine])
 def test_few_or_no_candidates(spark, search):
     rows = [(0, [1.0, 0.5], None), (3, [0.5, 0.5], None)]
