@@ -168,7 +168,8 @@ def train(labelled: DataFrame, most: int = TREE_NODES) -> dict[str, list[Level]]
     more_frequent = F.sum("nodes").over(Window.partitionBy("lang").orderBy(F.desc("n")))
     limits = nodes.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("nodes")).withColumn("nodes", more_frequent)
     limits = limits.filter(F.col("nodes") <= most).groupBy("lang").agg(F.min("n").alias("least"))
-    kept = nodes.join(limits, "lang").filter("n >= least").select("lang", "order", "gram", "n").toArrow().to_pandas()
+    # One row for each language, like the model itself.
+    kept = nodes.join(F.broadcast(limits), "lang").filter("n >= least").select("lang", "order", "gram", "n").toArrow().to_pandas()
     return {lang: context_tree(*(part[c].to_numpy() for c in ("order", "gram", "n"))) for lang, part in kept.groupby("lang")}
 
 
