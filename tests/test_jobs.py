@@ -188,3 +188,23 @@ def test_half_cent_shares_round_up(spark):
     centers = spark.createDataFrame([(1, "IT")], "cost_center_id int, department string")
     got = {r.cost_center_id: (r.account_id, str(r.amount)) for r in allocate_accrual(accrual, weights, centers).collect()}
     assert got == {1: (6200, "-0.04"), 2: (6300, "-0.31")}
+
+
+def test_jobs_on_a_cluster_write_to_shared_storage(monkeypatch, tmp_path):
+    from types import SimpleNamespace
+
+    from ledgerline.sources.storage import default_target
+
+    monkeypatch.chdir(tmp_path)
+    untouched = {"spark.sql.warehouse.dir": f"file:{tmp_path}/spark-warehouse"}
+
+    def target(master, **settings):
+        conf = SimpleNamespace(get=lambda key, default=None: (untouched | settings).get(key, default))
+        return default_target(SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master)), "mart")
+
+    shared, chosen = {"spark.checkpoint.dir": "hdfs:///shared/"}, {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    assert target("spark://host:7077", **shared) == "hdfs:///shared/ledgerline/mart"
+    assert target("spark://host:7077", **shared, **chosen) == "hdfs:///warehouse/ledgerline/mart"
+    assert target("local[4]", **shared) == f"file:{tmp_path}/spark-warehouse/ledgerline/mart"
+    with pytest.raises(ValueError, match="spark.sql.warehouse.dir"):
+        target("spark://host:7077")
