@@ -81,6 +81,22 @@ def test_a_replaced_extract_gives_its_own_rows(spark, scratch_dir):
             kpi_views.revenue_daily(wh.sales(), wh.calendar()))
 
 
+def _with_sales_in_a_folder(spark, scratch_dir):
+    """The small tables, with the sales lines as a folder of files."""
+    folder = os.path.join(scratch_dir, "extracts")
+    os.makedirs(folder)
+    shutil.copyfile(os.path.join(data_dir("odd"), "dim_time.parquet"), os.path.join(folder, "dim_time.parquet"))
+    lines = read_raw(spark, data_dir("odd"), "fact_transactions")
+    lines.repartition(3).write.parquet(os.path.join(folder, "fact_transactions.parquet"))
+    return folder
+
+
+def test_ingest_takes_sales_stored_as_a_folder(spark, scratch_dir):
+    folder = _with_sales_in_a_folder(spark, scratch_dir)
+    want = ingest.latest_versions(read_raw(spark, data_dir("odd"), "fact_transactions"))
+    assert rows_of_spark(catalog.stream_transaction_ingest(spark, folder)) == rows_of_spark(want)
+
+
 def test_folders_of_different_sources_never_meet():
     assert source_name("/data/a/b") != source_name("/data/a_b")
     assert source_name("/data/a/b/") == source_name("/data/a/b")
