@@ -97,6 +97,13 @@ def test_ingest_takes_sales_stored_as_a_folder(spark, scratch_dir):
     assert rows_of_spark(catalog.stream_transaction_ingest(spark, folder)) == rows_of_spark(want)
 
 
+def test_daily_revenue_takes_sales_stored_as_a_folder(spark, scratch_dir):
+    folder = _with_sales_in_a_folder(spark, scratch_dir)
+    wh = Warehouse.open(spark, data_dir("odd"))
+    want = kpi_views.revenue_daily(wh.sales(), wh.calendar())
+    assert rows_of_spark(catalog.streaming_daily_revenue(spark, folder)) == rows_of_spark(want)
+
+
 def test_folders_of_different_sources_never_meet():
     assert source_name("/data/a/b") != source_name("/data/a_b")
     assert source_name("/data/a/b/") == source_name("/data/a/b")
