@@ -104,6 +104,13 @@ def test_daily_revenue_takes_sales_stored_as_a_folder(spark, scratch_dir):
     assert rows_of_spark(catalog.streaming_daily_revenue(spark, folder)) == rows_of_spark(want)
 
 
+def test_summaries_take_sales_stored_as_a_folder(spark, scratch_dir):
+    folder = _with_sales_in_a_folder(spark, scratch_dir)
+    want = catalog.streaming_kpi_summaries(spark, data_dir("odd"))
+    assert want.count() > 0
+    assert rows_of_spark(catalog.streaming_kpi_summaries(spark, folder)) == rows_of_spark(want)
+
+
 def test_folders_of_different_sources_never_meet():
     assert source_name("/data/a/b") != source_name("/data/a_b")
     assert source_name("/data/a/b/") == source_name("/data/a/b")
